@@ -1,0 +1,70 @@
+"""Feature hashing that agrees with MLlib's ``HashingTF``.
+
+``HashingTF`` places a term in slot ``murmur3_x86_32(utf8(term), seed=42)``
+taken modulo the number of features, kept non-negative. Spark SQL's ``hash``
+treats the last 1-3 bytes of a string differently, so it lands terms in other
+slots; the standard hash is computed here for each distinct term only.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HASH_SEED = 42
+_MASK = 0xFFFFFFFF
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def _mix_k(k: int) -> int:
+    k = (k * _C1) & _MASK
+    k = _rotl(k, 15)
+    return (k * _C2) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
+    """Standard 32-bit MurmurHash3 (x86 variant) of ``data`` as a signed int."""
+    h = seed & _MASK
+    n = len(data)
+    aligned = n - n % 4
+    for i in range(0, aligned, 4):
+        h ^= _mix_k(int.from_bytes(data[i : i + 4], "little"))
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    k = 0
+    tail = data[aligned:]
+    if len(tail) == 3:
+        k ^= tail[2] << 16
+    if len(tail) >= 2:
+        k ^= tail[1] << 8
+    if len(tail) >= 1:
+        k ^= tail[0]
+        h ^= _mix_k(k)
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_slot(term: str, num_features: int) -> int:
+    """Slot of ``term`` among ``num_features``, as ``HashingTF`` assigns it."""
+    return murmur3_32(term.encode("utf-8")) % num_features
+
+
+def slot_column(term: Column, num_features: int) -> Column:
+    """Vectorised (Arrow-batched) slot of each term in a string column."""
+
+    @F.pandas_udf("int")
+    def _slots(terms: pd.Series) -> pd.Series:
+        return terms.map(lambda t: None if t is None else term_slot(t, num_features)).astype("Int32")
+
+    return _slots(term)
