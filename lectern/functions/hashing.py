@@ -63,6 +63,13 @@ def term_slot(term: str, num_features: int) -> int:
 def slot_column(term: Column, num_features: int) -> Column:
     """Vectorised (Arrow-batched) slot of each term in a string column."""
 
+    from ..session import ship_package
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+
     @F.pandas_udf("int")
     def _slots(terms: pd.Series) -> pd.Series:
         return terms.map(lambda t: None if t is None else term_slot(t, num_features)).astype("Int32")
