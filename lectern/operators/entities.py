@@ -90,14 +90,16 @@ def entity_mentions(
     text_col: str = "text",
     match: str = "substring",
     carry: Sequence[str] = (),
+    max_inline: int = MAX_INLINE_ENTITIES,
 ) -> DataFrame:
     """``(keys, carry, entity)``: one row per sentence and name found in it, however often.
 
     ``keys`` must identify a sentence; ``carry`` columns of the sentence come along.
+    Lists longer than ``max_inline`` are matched by a join instead of inline.
     """
     if match not in ("substring", "word"):
         raise ValueError(f"match must be 'substring' or 'word', not {match!r}")
-    names = _bounded_names(entities, MAX_INLINE_ENTITIES) if match == "substring" else None
+    names = _bounded_names(entities, max_inline) if match == "substring" else None
     if names is not None:
         found = F.explode(_found_inline(F.col(text_col), names)).alias("entity")
         return sentences.select(*keys, *carry, found)
@@ -114,16 +116,17 @@ def entity_pairs(
     keys: Sequence[str] = ("book_id", "sentence_no"),
     text_col: str = "text",
     match: str = "substring",
+    max_inline: int = MAX_INLINE_ENTITIES,
 ) -> DataFrame:
     """``(keys, entity_a, entity_b)``: every unordered pair of names sharing a sentence.
 
     A sentence with k distinct names gives k(k-1)/2 rows; no name pairs with itself.
     """
-    names = _bounded_names(entities, MAX_INLINE_ENTITIES) if match == "substring" else None
+    names = _bounded_names(entities, max_inline) if match == "substring" else None
     if names is not None:
         found = sentences.select(*keys, _found_inline(F.col(text_col), names).alias("__found"))
     else:
-        mentions = entity_mentions(sentences, entities, keys, text_col, match)
+        mentions = entity_mentions(sentences, entities, keys, text_col, match, max_inline=max_inline)
         found = mentions.groupBy(*keys).agg(F.array_sort(F.collect_set("entity")).alias("__found"))
     return found.select(*keys, F.explode(_pair_structs()).alias("__pair")).select(
         *keys, "__pair.entity_a", "__pair.entity_b"
