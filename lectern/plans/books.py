@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx, entities, sentences, sentiment, words
-from ..session import spread, work_path
+from ..session import dataset_path, spread
 from ..sources.tables import publish, read_table, spark_read_version
 
 DEFAULT_ENTITY = "orla"
@@ -81,7 +81,7 @@ def book_term_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_sentences(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the sentence table and return it."""
-    root = out_root or work_path(spark, "tables", "book_sentences")
+    root = out_root or dataset_path(spark, data_dir, "tables", "book_sentences")
     path = publish(sentence_table(spark, data_dir), root)
     return spark_read_version(spark, path)
 
@@ -118,7 +118,7 @@ def entity_cooccurrence_top(spark: SparkSession, data_dir: str, k: int = 20) ->
 def sentence_sentiment_scores(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the scored sentence table ``(book_id, sentence_no, text, sentiment, n_matched)``."""
     scored = scored_sentence_table(spark, data_dir).select("book_id", "sentence_no", "text", "sentiment", "n_matched")
-    root = out_root or work_path(spark, "tables", "sentence_sentiment")
+    root = out_root or dataset_path(spark, data_dir, "tables", "sentence_sentiment")
     return spark_read_version(spark, publish(scored, root))
 
 

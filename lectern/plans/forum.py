@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import period_label
 from ..operators import approx, comments, posts, reductions, sentiment, words
-from ..session import work_path
+from ..session import dataset_path
 from ..sources.tables import latest_version, publish, read_table, spark_read_version
 
 SAMPLE_FRACTION = 0.05
@@ -49,7 +49,7 @@ def comments_ingest(spark: SparkSession, data_dir: str, out_root: str | None = N
     Every input row lands in exactly one of the two tables. Each run publishes
     a new version, so a rerun after a stop never duplicates rows.
     """
-    root = out_root or work_path(spark, "tables")
+    root = out_root or dataset_path(spark, data_dir, "tables")
     parsed = comments.with_created_at(raw_comments(spark, data_dir))
     clean = parsed.filter(F.col("created_at").isNotNull()).drop("created_utc")
     quarantine = parsed.filter(F.col("created_at").isNull()).select(*comments.COMMENT_COLUMNS)
@@ -67,7 +67,7 @@ def comments_current(spark: SparkSession, data_dir: str, out_root: str | None =
     The newest published version is merged with the new rows by the current-
     version rule and published again; a replay of the same rows changes nothing.
     """
-    root = out_root or work_path(spark, "tables", "comments_current")
+    root = out_root or dataset_path(spark, data_dir, "tables", "comments_current")
     incoming = raw_comments(spark, data_dir)
     existing = latest_version(spark, root)
     if existing is not None:
@@ -107,7 +107,7 @@ def comments_sample(spark: SparkSession, data_dir: str, fraction: float = SAMPLE
 def comment_sentiment_scores(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the scored comment table ``(comment_id, year, month, sentiment, n_matched)``."""
     scored = scored_comments(spark, data_dir).select("comment_id", "year", "month", "sentiment", "n_matched")
-    root = out_root or work_path(spark, "tables", "comment_sentiment")
+    root = out_root or dataset_path(spark, data_dir, "tables", "comment_sentiment")
     return spark_read_version(spark, publish(scored, root))
 
 
@@ -208,7 +208,7 @@ def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the post table with ``score_value`` and ``score_ok`` and return it."""
     table = posts.with_score_value(raw_posts(spark, data_dir))
-    root = out_root or work_path(spark, "tables", "posts")
+    root = out_root or dataset_path(spark, data_dir, "tables", "posts")
     return spark_read_version(spark, publish(table, root))
 
 

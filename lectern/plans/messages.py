@@ -8,22 +8,19 @@ messages without retraining.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..operators import classify
-from ..session import work_path
+from ..session import dataset_path
 from ..sources.tables import read_table
 
 REQUIRED = ("message", "label")
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "models", f"spam-{tag}")
+    return dataset_path(spark, data_dir, "models", "spam_classifier")
 
 
 def messages_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import json_events, reports
-from ..session import work_path
+from ..session import dataset_path
 from ..sources.tables import publish, read_table
 
 
@@ -28,7 +28,7 @@ def delay_report_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_events_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """One row per event of every valid JSON file; invalid files go to the quarantine by path."""
     parsed = json_events.parse_documents(read_table(spark, data_dir, "json_docs"))
-    root = out_root or work_path(spark, "tables")
+    root = out_root or dataset_path(spark, data_dir, "tables")
     publish(json_events.invalid_documents(parsed), f"{root}/json_quarantine")
     return json_events.events(parsed).select("file_id", "event_id", "kind", "user", "tags", "ts", "value", "note")
 

@@ -78,3 +78,15 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(full, os.path.join("lectern", os.path.relpath(full, package_dir)))
     sc.addPyFile(path)
     _SHIPPED.add(sc.applicationId)
+
+
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path under the work folder that belongs to the tables of ``data_dir``.
+
+    Outputs derived from different input folders never share a table, so an
+    upsert only ever merges deliveries of its own source.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, f"data-{tag}", *parts)

@@ -32,3 +32,18 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     expected = rows(expected_records)
     assert got, f"{name} returned no rows"
     assert got == expected, diff(got, expected)
+
+
+def test_upsert_is_idempotent_and_merges_later_deliveries(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from lectern.operators.comments import current_versions
+    from lectern.sources.tables import read_table
+
+    root = f"{scratch}/current"
+    first = forum.comments_current(spark, sf001, out_root=root)
+    again = forum.comments_current(spark, sf001, out_root=root)
+    assert rows(first.collect()) == rows(again.collect())
+    expected = current_versions(read_table(spark, sf001, "comments"))
+    assert rows(again.collect()) == rows(expected.collect())
+    assert again.agg(F.count_distinct("comment_id")).first()[0] == again.count()
