@@ -14,34 +14,25 @@ the per-comment state; the published tables keep the results.
   table with the current-version rule (latest ``retrieved_at``, then greater
   score, then greater body). The rule is idempotent and order-free, so late
   and repeated rows are safe.
-* ``monthly_activity_stream`` keeps, per comment, the fields of its current
-  version in Spark's state store (``applyInPandasWithState``). When a batch
-  changes a comment's current version it emits -1 for the month the old
-  version counted in and +1 for the new one, if live; a deleting edit thus
-  removes the comment from its month. Only these deltas reach the small
-  month table, so a batch costs in proportion to its own size.
+* ``monthly_activity_stream`` keeps a state table with the current version
+  of every comment and the month it counts in. A batch looks up the earlier
+  versions of its own comments only, merges them with the new rows, and
+  turns the difference into month changes: -1 where a replaced version was
+  live, +1 where the new current version is. A deleting edit thus removes
+  the comment from its month. The changes are added to the small month table;
+  the work is all JVM-side joins and aggregates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..operators.comments import COMMENT_COLUMNS, current_versions, with_calendar
-from ..session import ship_package
 from ..sources.schemas import COMMENTS
 from ..sources.tables import latest_version, publish
 
-# Fields deciding the current version, in priority order; all compare with NULL lowest.
-VERSION_FIELDS = ("retrieved_us", "score", "body", "post_id", "parent_id", "forum", "author", "created_utc")
-
-
 def comment_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The comment feed folder as a streaming DataFrame with the declared schema."""
     reader = spark.readStream.schema(COMMENTS)
@@ -77,101 +68,68 @@ def current_comments_stream(
     return _start(feed.writeStream.foreachBatch(merge), checkpoint_dir, available_now)
 
 
-# Per-comment state: the current version's deciding fields (the fetch time as
-# epoch microseconds) and where that version counts: live flag, year, month.
-STATE_SCHEMA = StructType(
-    [
-        StructField("retrieved_us", LongType()),
-        StructField("score", LongType()),
-        StructField("body", StringType()),
-        StructField("post_id", LongType()),
-        StructField("parent_id", LongType()),
-        StructField("forum", StringType()),
-        StructField("author", StringType()),
-        StructField("created_utc", StringType()),
-        StructField("live", IntegerType()),
-        StructField("year", IntegerType()),
-        StructField("month", IntegerType()),
-    ]
-)
-STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
-_INTEGRAL = [isinstance(f.dataType, (LongType, IntegerType)) for f in STATE_SCHEMA.fields]
-DELTA_SCHEMA = StructType(
-    [StructField("year", IntegerType()), StructField("month", IntegerType()), StructField("delta", LongType())]
-)
-
-
-def _order_key(row: tuple) -> tuple:
-    """Sort key of a version: its deciding fields in priority order, NULL lowest."""
-    return tuple((0,) if v is None else (1, v) for v in row[: len(VERSION_FIELDS)])
-
-
-def _plain(row: tuple) -> tuple:
-    """A pandas row as plain Python values: NULLs as None, integers as int."""
-    out = []
-    for value, integral in zip(row, _INTEGRAL):
-        if value is None or (not isinstance(value, str) and pd.isna(value)):
-            out.append(None)
-        else:
-            out.append(int(value) if integral else value)
-    return tuple(out)
-
-
-def _track_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit month deltas when a comment's current version changes."""
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        for raw in pdf[STATE_COLUMNS].itertuples(index=False, name=None):
-            row = _plain(raw)
-            if best is None or _order_key(row) > _order_key(best):
-                best = row
-    if best == old:
-        return
-    state.update(best)
-    deltas = []
-    live, year, month = len(VERSION_FIELDS), len(VERSION_FIELDS) + 1, len(VERSION_FIELDS) + 2
-    if old is not None and old[live]:
-        deltas.append((old[year], old[month], -1))
-    if best[live]:
-        deltas.append((best[year], best[month], 1))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=["year", "month", "delta"]).astype({"year": "Int32", "month": "Int32"})
+def _placed(rows: DataFrame) -> DataFrame:
+    """Comment rows with where their version counts: ``live`` flag, UTC ``year`` and ``month``."""
+    live = F.col("body").isNotNull() & ~F.col("body").isin("[deleted]")
+    return with_calendar(rows.select(*COMMENT_COLUMNS)).withColumn("live", live)
+
+
+def _month_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per month: live current versions gained (+1) minus live versions replaced (-1)."""
+    gone = old.filter("live").select("year", "month", F.lit(-1).cast("long").alias("delta"))
+    came = new.filter("live").select("year", "month", F.lit(1).cast("long").alias("delta"))
+    return gone.unionByName(came).groupBy("year", "month").agg(F.sum("delta").alias("delta"))
+
+
+def _add_changes(spark: SparkSession, counts_path: str | None, change: DataFrame) -> DataFrame:
+    if counts_path is None:
+        return change.select("year", "month", F.col("delta").alias("count"))
+    base = spark.read.parquet(counts_path)
+    on = base["year"].eqNullSafe(change["year"]) & base["month"].eqNullSafe(change["month"])
+    joined = base.join(change, on, "full_outer")
+    return joined.select(
+        F.coalesce(base["year"], change["year"]).alias("year"),
+        F.coalesce(base["month"], change["month"]).alias("month"),
+        (F.coalesce(base["count"], F.lit(0)) + F.coalesce(change["delta"], F.lit(0))).alias("count"),
+    )
 
 
 def monthly_activity_stream(
-    feed: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True
+    feed: DataFrame,
+    table_root: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_root: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream that keeps live-comment counts per UTC month at ``table_root``."""
+    """Start the stream that keeps live-comment counts per UTC month at ``table_root``.
+
+    Besides the month table, the job keeps a state table (``state_root``,
+    default ``<table_root>_state``): the current version of every comment
+    with the month it counts in. Each batch looks up the previous versions of
+    only its own comments (a semi-join), merges them with the new deliveries
+    by the current-version rule, and turns the difference into per-month
+    changes that are added to the month table.
+    """
     spark = feed.sparkSession
-    ship_package(spark)
-    live = (F.col("body").isNotNull() & ~F.col("body").isin("[deleted]")).cast("int")
-    versions = (
-        with_calendar(feed)
-        .withColumn("live", live)
-        .withColumn("retrieved_us", F.unix_micros("retrieved_at"))
-        .select("comment_id", *STATE_COLUMNS)
-    )
-    deltas = versions.groupBy("comment_id").applyInPandasWithState(
-        _track_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    state_root = state_root or f"{table_root.rstrip('/')}_state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         key = _batch_key(batch_id)
-        change = batch.groupBy("year", "month").agg(F.sum("delta").alias("delta"))
-        base_path = latest_version(spark, table_root, before=key)
-        if base_path is None:
-            counts = change.select("year", "month", F.col("delta").alias("count"))
+        incoming = _placed(batch).persist()
+        touched = incoming.select("comment_id").distinct()
+        state_path = latest_version(spark, state_root, before=key)
+        if state_path is None:
+            old = incoming.limit(0)
+            kept = incoming.limit(0)
         else:
-            base = spark.read.parquet(base_path)
-            on = base["year"].eqNullSafe(change["year"]) & base["month"].eqNullSafe(change["month"])
-            joined = base.join(change, on, "full_outer")
-            counts = joined.select(
-                F.coalesce(base["year"], change["year"]).alias("year"),
-                F.coalesce(base["month"], change["month"]).alias("month"),
-                (F.coalesce(base["count"], F.lit(0)) + F.coalesce(change["delta"], F.lit(0))).alias("count"),
-            )
+            state = spark.read.parquet(state_path)
+            old = state.join(touched, "comment_id", "left_semi")
+            kept = state.join(touched, "comment_id", "left_anti")
+        merged = current_versions(old.unionByName(incoming))
+        counts = _add_changes(spark, latest_version(spark, table_root, before=key), _month_changes(old, merged))
+        publish(kept.unionByName(merged), state_root, order_key=key)
         publish(counts.filter(F.col("count") != 0).select("year", "month", F.col("count").cast("long")),
                 table_root, order_key=key)
+        incoming.unpersist()
 
-    return _start(deltas.writeStream.outputMode("append").foreachBatch(apply), checkpoint_dir, available_now)
+    return _start(feed.writeStream.foreachBatch(apply), checkpoint_dir, available_now)
