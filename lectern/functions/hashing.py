@@ -2,16 +2,13 @@
 
 ``HashingTF`` places a term in slot ``murmur3_x86_32(utf8(term), seed=42)``
 taken modulo the number of features, kept non-negative. Spark SQL's ``hash``
-treats the last 1-3 bytes of a string differently, so it lands terms in other
-slots; the standard hash is computed here for each distinct term only.
+treats the last 1-3 bytes of a string differently and lands terms in other
+slots. The jobs hash with ``HashingTF`` itself; this module gives a term's
+slot, for example to read a fitted model's weights back by term.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 HASH_SEED = 42
 _MASK = 0xFFFFFFFF
 _C1 = 0xCC9E2D51
@@ -58,20 +55,3 @@ def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
 def term_slot(term: str, num_features: int) -> int:
     """Slot of ``term`` among ``num_features``, as ``HashingTF`` assigns it."""
     return murmur3_32(term.encode("utf-8")) % num_features
-
-
-def slot_column(term: Column, num_features: int) -> Column:
-    """Vectorised (Arrow-batched) slot of each term in a string column."""
-
-    from ..session import ship_package
-    from pyspark.sql import SparkSession
-
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        ship_package(active)
-
-    @F.pandas_udf("int")
-    def _slots(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: None if t is None else term_slot(t, num_features)).astype("Int32")
-
-    return _slots(term)

@@ -5,7 +5,9 @@ of its book: a prefix sum. A window over a whole book would put one book in
 one task, so the sum is taken in two levels. Lines are grouped into blocks of
 ``block_lines`` consecutive line numbers; a small table of block totals gets
 its running sum per book, and each block gets its own running sum over at
-most ``block_lines`` rows. Both windows are bounded however large a book is.
+most ``block_lines`` rows. Line numbers are 32-bit integers, so with the
+default of 2^16 lines per block neither window can hold more than 2^16 rows,
+however large a book is.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import sentence_pieces
 
-DEFAULT_BLOCK_LINES = 8192
+# Lines per block. With 32-bit line numbers a book has at most 2^15 blocks of
+# at most 2^16 lines, which bounds both windows of the prefix sum.
+DEFAULT_BLOCK_LINES = 1 << 16
 
 
 def numbered_sentences(

@@ -41,11 +41,15 @@ def thread_depth(comments: DataFrame, key: str = "comment_id", parent: str = "pa
         F.when(top, F.col("id")).alias("root_id"),
     ).checkpoint()
 
-    done_count = state.filter("done").count()
+    def resolved_and_total(df: DataFrame) -> tuple[int, int]:
+        row = df.agg(F.sum(F.col("done").cast("long")), F.count(F.lit(1))).first()
+        return row[0] or 0, row[1]
+
+    done_count, total = resolved_and_total(state)
     for _ in range(MAX_ROUNDS):
-        pending = state.filter(~F.col("done"))
-        if pending.isEmpty():
+        if done_count == total:
             break
+        pending = state.filter(~F.col("done"))
         target = state.select(
             F.col("id").alias("anc"),
             F.col("anc").alias("t_anc"),
@@ -63,7 +67,7 @@ def thread_depth(comments: DataFrame, key: str = "comment_id", parent: str = "pa
             F.when(F.col("t_done"), F.col("t_root")).alias("root_id"),
         )
         state = state.filter("done").unionByName(stepped).checkpoint()
-        now_done = state.filter("done").count()
+        now_done, _ = resolved_and_total(state)
         if now_done == done_count:
             break
         done_count = now_done

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx, entities, sentences, sentiment, words
-from ..session import dataset_path, spread
+from ..session import dataset_path
 from ..sources.tables import publish, read_table, spark_read_version
 
 DEFAULT_ENTITY = "orla"
@@ -54,12 +54,12 @@ def book_lines_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(book_id, line_no, pos, word)``: one row per word occurrence."""
-    return words.word_tokens(spread(_lines(spark, data_dir)), "value", keys=("book_id", "line_no"))
+    return words.word_tokens(_lines(spark, data_dir), "value", keys=("book_id", "line_no"))
 
 
 def book_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, count)`` over all books, stop words included."""
-    return words.word_counts(spread(_lines(spark, data_dir)), "value")
+    return words.word_counts(_lines(spark, data_dir), "value")
 
 
 def book_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -70,7 +70,7 @@ def book_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
 
 def book_watch_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, count)``: whole-word occurrences of each watched name that occurs."""
-    return words.term_counts(spread(_lines(spark, data_dir)), "value", _watched(spark, data_dir))
+    return words.term_counts(_lines(spark, data_dir), "value", _watched(spark, data_dir))
 
 
 def book_term_filter(spark: SparkSession, data_dir: str) -> DataFrame:

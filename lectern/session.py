@@ -36,50 +36,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
-def spread(df, spark: SparkSession | None = None):
-    """Repartition ``df`` round-robin when it has fewer partitions than cores.
-
-    A small Parquet file is read by one task; heavy per-row text work after it
-    would then run on one core. Large inputs already have enough splits and are
-    left alone.
-    """
-    spark = spark or df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``lectern`` importable in executor Python workers (once per application).
-
-    Jobs that run Python on executors (pandas UDFs, stateful stream functions)
-    need the package there. A cluster deployment usually passes it with
-    ``--py-files``; this zips the installed package on the driver and adds it
-    with ``SparkContext.addPyFile`` so that the same code also works without.
-    """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    fd, path = tempfile.mkstemp(prefix="lectern-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
-                    archive.write(full, os.path.join("lectern", os.path.relpath(full, package_dir)))
-    sc.addPyFile(path)
-    _SHIPPED.add(sc.applicationId)
-
-
 def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A path under the work folder that belongs to the tables of ``data_dir``.
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from lectern.functions.hashing import slot_column, term_slot
+from lectern.functions.hashing import term_slot
 from lectern.operators import classify
 from lectern.plans import messages
 
@@ -37,13 +37,6 @@ def test_slots_agree_with_hashing_tf(term):
     assert term_slot(term, 10000) == HashingTF(numFeatures=10000).indexOf(term)
 
 
-def test_slot_column_agrees_with_python(spark):
-    terms = ["call", "now", "prize", "x"]
-    df = spark.createDataFrame([(t,) for t in terms], "t string")
-    got = [r.s for r in df.select(slot_column(F.col("t"), 10000).alias("s")).collect()]
-    assert got == [term_slot(t, 10000) for t in terms]
-
-
 def test_hashed_counts_sum_to_term_counts(spark, sf001):
     counts = messages.message_hashed_term_counts(spark, sf001)
     per_message = {r.message_id: r.n for r in counts.groupBy("message_id").agg(F.sum("count").alias("n")).collect()}
