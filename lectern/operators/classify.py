@@ -19,9 +19,11 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.tables import latest_version, mark_complete, new_version_name
+
 NUM_FEATURES = 10000
 MAX_ITER = 20
 REG_PARAM = 0.1
@@ -75,12 +77,20 @@ class Classifier:
     labels: StringIndexerModel
     model: PipelineModel
 
-    def save(self, path: str) -> None:
-        self.labels.write().overwrite().save(f"{path}/labels")
-        self.model.write().overwrite().save(f"{path}/model")
+    def save(self, spark: SparkSession, root: str) -> str:
+        """Save as a new version under ``root``; earlier versions stay untouched."""
+        path = f"{root.rstrip('/')}/{new_version_name()}"
+        self.labels.write().save(f"{path}/labels")
+        self.model.write().save(f"{path}/model")
+        mark_complete(spark, path)
+        return path
 
     @classmethod
-    def load(cls, path: str) -> "Classifier":
+    def load(cls, spark: SparkSession, root: str) -> "Classifier":
+        """Load the newest complete version saved under ``root``."""
+        path = latest_version(spark, root)
+        if path is None:
+            raise FileNotFoundError(f"no saved classifier under {root}")
         return cls(StringIndexerModel.load(f"{path}/labels"), PipelineModel.load(f"{path}/model"))
 
     def predict(self, df: DataFrame) -> DataFrame:

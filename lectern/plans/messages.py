@@ -14,13 +14,19 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..operators import classify
 from ..session import dataset_path
-from ..sources.tables import read_table
+from ..sources.tables import latest_version, read_table, source_fingerprint, table_path
 
 REQUIRED = ("message", "label")
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    return dataset_path(spark, data_dir, "models", "spam_classifier")
+    """Model folder of the current contents of ``data_dir``'s message table.
+
+    The folder name carries a fingerprint of the table's files, so a changed
+    table never reuses a model trained on its earlier contents.
+    """
+    tag = source_fingerprint(spark, table_path(data_dir, "messages"))
+    return dataset_path(spark, data_dir, "models", f"spam_classifier-{tag}")
 
 
 def messages_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +76,7 @@ def _train(spark: SparkSession, data_dir: str) -> classify.Classifier:
     return classify.train_classifier(_split(spark, data_dir, "train"))
 
 
-def spam_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def spam_classifier_coefficients(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """``(class_index, slot, coefficient, intercept)`` of the fitted regression's non-zero weights."""
     schema = StructType([
         StructField("class_index", IntegerType(), False),
@@ -78,7 +84,7 @@ def spam_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFram
         StructField("coefficient", DoubleType(), False),
         StructField("intercept", DoubleType(), False),
     ])
-    return spark.createDataFrame(classify.coefficients(_train(spark, data_dir)), schema)
+    return spark.createDataFrame(classify.coefficients(saved_classifier(spark, data_dir, model_dir)), schema)
 
 
 def _predictions(model: classify.Classifier, test: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def spam_classifier_train_evaluate(spark: SparkSession, data_dir: str, model_dir
     """Train on 'train', save the model, and report ``(train_rows, test_rows, accuracy, majority_rate)``."""
     train = _split(spark, data_dir, "train").persist()
     model = classify.train_classifier(train)
-    model.save(model_dir or default_model_dir(spark, data_dir))
+    model.save(spark, model_dir or default_model_dir(spark, data_dir))
     test = _split(spark, data_dir, "test")
     predictions = _predictions(model, test)
     hit = (F.col("predicted_label") == F.col("label")).cast("long")
@@ -104,24 +110,22 @@ def spam_classifier_train_evaluate(spark: SparkSession, data_dir: str, model_dir
     return spark.createDataFrame([row], schema)
 
 
-def spam_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def spam_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """``(message_id, message, label, prediction, predicted_label)`` for every test message."""
-    return _predictions(_train(spark, data_dir), _split(spark, data_dir, "test"))
+    return _predictions(saved_classifier(spark, data_dir, model_dir), _split(spark, data_dir, "test"))
 
 
-def spam_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def spam_accuracy(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """One row ``(accuracy, accuracy_pct)`` over the test messages."""
-    return classify.accuracy(spam_predictions(spark, data_dir))
+    return classify.accuracy(spam_predictions(spark, data_dir, model_dir))
 
 
 def saved_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> classify.Classifier:
     """Load the saved classifier, training and saving it first if none exists yet."""
     path = model_dir or default_model_dir(spark, data_dir)
-    try:
-        return classify.Classifier.load(path)
-    except Exception:
-        classify.train_classifier(_split(spark, data_dir, "train")).save(path)
-        return classify.Classifier.load(path)
+    if latest_version(spark, path) is None:
+        _train(spark, data_dir).save(spark, path)
+    return classify.Classifier.load(spark, path)
 
 
 def spam_score_new_messages(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

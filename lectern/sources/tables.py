@@ -91,3 +91,22 @@ def read_published(spark: SparkSession, root: str, fmt: str = "parquet") -> Data
 def spark_read_version(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one published version by its path."""
     return spark.read.format(fmt).load(path)
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a version folder written by several writers as complete."""
+    fs, jpath = _fs(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"), False).close()
+
+
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short tag that changes whenever the files under ``path`` change (sizes and times)."""
+    import hashlib
+
+    fs, jpath = _fs(spark, path)
+    parts = []
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:12]
