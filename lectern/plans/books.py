@@ -174,3 +174,12 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(book_id, approx_distinct, words)``: estimated distinct and exact total words per book."""
     tokens = book_word_tokens(spark, data_dir)
     return approx.approx_distinct_per_group(tokens, ["book_id"], "word")
+
+
+def entity_cooccurrence_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(book_id, entity_a, entity_b, pair, count)``: sentences each pair shares, per book."""
+    pairs = book_entity_pairs(spark, data_dir)
+    counts = pairs.groupBy("book_id", "entity_a", "entity_b").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(
+        "book_id", "entity_a", "entity_b", entities.pair_label(F.col("entity_a"), F.col("entity_b")).alias("pair"), "count"
+    )

@@ -225,3 +225,22 @@ def top_posts_by_score(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: ``(post_id, title, score_value, comments, live_comments, authors)``."""
     return posts.engagement(raw_posts(spark, data_dir), current_comments(spark, data_dir))
+
+
+def post_thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post with comments: the shape of its reply trees.
+
+    ``(post_id, comments, threads, max_depth, avg_depth, broken)``: current
+    comments, top-level comments, deepest and mean depth of comments whose
+    chain reaches a top-level comment, and comments whose chain is broken
+    (missing parent or a loop).
+    """
+    depths = thread_depth(spark, data_dir)
+    known = F.col("depth").isNotNull()
+    return depths.groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count(F.when(F.col("depth") == 0, F.lit(1))).alias("threads"),
+        F.max("depth").alias("max_depth"),
+        F.avg("depth").alias("avg_depth"),
+        F.count(F.when(~known, F.lit(1))).alias("broken"),
+    )

@@ -133,3 +133,39 @@ def spam_score_new_messages(spark: SparkSession, data_dir: str, model_dir: str |
     model = saved_classifier(spark, data_dir, model_dir)
     incoming = read_table(spark, data_dir, "messages").filter(F.col("message").isNotNull())
     return model.predict(incoming.select("message_id", "message")).select("message_id", "predicted_label")
+
+
+def spam_top_terms(spark: SparkSession, data_dir: str, k: int = 20, model_dir: str | None = None) -> DataFrame:
+    """The ``k`` training terms whose hashed slot pulls hardest towards each label.
+
+    ``(label, rank, term, coefficient, occurrences)``. Each distinct training
+    term is hashed by the model's own ``HashingTF``; the weight of its slot
+    says how strongly it pulls towards the label with index 1 (positive) or
+    index 0 (negative). Terms sharing a slot share its weight; ties go to
+    the more frequent term, then the term in code-point order.
+    """
+    from pyspark.sql import Window
+
+    model = saved_classifier(spark, data_dir, model_dir)
+    hasher, lr_model = model.model.stages[2], model.model.stages[3]
+    if lr_model.numClasses != 2:
+        raise ValueError("top terms are defined for a two-label classifier")
+    labels = list(model.labels.labels)
+    terms = message_tokens_no_stop_words(spark, data_dir).join(
+        _split(spark, data_dir, "train").select("message_id"), "message_id", "left_semi"
+    )
+    vocabulary = terms.select(F.explode("tokens").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("occurrences")
+    )
+    single = vocabulary.select("term", "occurrences", F.array("term").alias("terms"))
+    slots = classify.sparse_entries(hasher.transform(single), "features", ["term", "occurrences"])
+    weights = spark.createDataFrame(
+        [(slot, float(w)) for slot, w in enumerate(lr_model.coefficients.toArray()) if w != 0.0],
+        "index int, coefficient double",
+    )
+    scored = slots.join(weights, "index").withColumn(
+        "label", F.when(F.col("coefficient") > 0, F.lit(labels[1])).otherwise(F.lit(labels[0]))
+    )
+    order = [F.abs("coefficient").desc(), F.col("occurrences").desc(), F.col("term").asc()]
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k).select("label", "rank", "term", "coefficient", "occurrences")

@@ -68,3 +68,27 @@ def test_accuracy_is_consistent_with_predictions(spark, sf001):
     scored = model.predict(model.with_label_index(messages.messages_validate(spark, sf001).filter("split = 'test'")))
     evaluator = MulticlassClassificationEvaluator(labelCol="label_index", metricName="accuracy")
     assert evaluator.evaluate(scored) == pytest.approx(acc.accuracy)
+
+
+def test_top_terms_match_a_brute_force_ranking(spark, sf001, scratch):
+    from collections import Counter
+
+    model_dir = f"{scratch}/model"
+    got = messages.spam_top_terms(spark, sf001, k=5, model_dir=model_dir).collect()
+    model = classify.Classifier.load(spark, model_dir)
+    weights = model.model.stages[3].coefficients.toArray()
+    labels = list(model.labels.labels)
+    train_ids = {r.message_id for r in messages.messages_validate(spark, sf001).filter("split = 'train'").collect()}
+    counts = Counter(
+        t for r in messages.message_tokens_no_stop_words(spark, sf001).collect() if r.message_id in train_ids for t in r.tokens
+    )
+    expected = []
+    for label_index, label in enumerate(labels):
+        cands = []
+        for term, n in counts.items():
+            w = weights[term_slot(term, 10000)]
+            if w != 0.0 and (w > 0) == (label_index == 1):
+                cands.append((-abs(w), -n, term, w))
+        for rank, (_, n, term, w) in enumerate(sorted(cands)[:5], start=1):
+            expected.append((label, rank, term, -n))
+    assert sorted((r.label, r.rank, r.term, r.occurrences) for r in got) == sorted(expected)
