@@ -49,8 +49,16 @@ def publish(
     order_key: str | None = None,
     fmt: str = "parquet",
 ) -> str:
-    """Write ``df`` as a new version of the table at ``root``; return its path."""
+    """Write ``df`` as a new version of the table at ``root``; return its path.
+
+    With ``partition_by``, rows are first rebalanced on the partition columns:
+    adaptive execution then sizes the write tasks to the advisory partition
+    size, so each partition value gets a few well-sized files (a very large
+    value is split over several tasks) instead of one small file per task.
+    """
     path = f"{root.rstrip('/')}/{new_version_name(order_key)}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
