@@ -102,13 +102,16 @@ def read_parts(
     """All headerless, tab-separated part files of ``directory`` as one table.
 
     Columns are assigned by position from ``schema``; ``part_file`` names the
-    shard each row came from. Fails when the directory holds no part file.
+    shard each row came from, unless folders named ``part_file=<name>`` already
+    give it. Folders named ``<column>=<value>`` (such as ``run_id=7``) add that
+    column. Fails when the directory holds no part file.
     """
     df = (
         spark.read.option("sep", "\t").option("header", False).option("pathGlobFilter", pattern)
-        .schema(schema).csv(directory)
+        .option("recursiveFileLookup", False).schema(schema).csv(directory)
     )
-    df = df.withColumn("part_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+    if "part_file" not in df.columns:
+        df = df.withColumn("part_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
     if df.limit(1).count() == 0:
         raise FileNotFoundError(f"no {pattern} files with data under {directory}")
     return df
