@@ -6,8 +6,9 @@ one task, so the sum is taken in two levels. Lines are grouped into blocks of
 ``block_lines`` consecutive line numbers; a small table of block totals gets
 its running sum per book, and each block gets its own running sum over at
 most ``block_lines`` rows. Line numbers are 32-bit integers, so with the
-default of 2^16 lines per block neither window can hold more than 2^16 rows,
-however large a book is.
+default of 2^12 lines per block one window holds at most 4,096 lines and the
+other at most 2^19 small block totals, however large a book is; smaller books
+still spread over several blocks, and so over several tasks.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import sentence_pieces
 
-# Lines per block. With 32-bit line numbers a book has at most 2^15 blocks of
-# at most 2^16 lines, which bounds both windows of the prefix sum.
-DEFAULT_BLOCK_LINES = 1 << 16
+# Lines per block. With 32-bit line numbers a book has at most 2^19 blocks of
+# at most 2^12 lines, which bounds both windows of the prefix sum.
+DEFAULT_BLOCK_LINES = 1 << 12
 
 
 def numbered_sentences(
