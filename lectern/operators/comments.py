@@ -75,6 +75,20 @@ def keyed_sample(df: DataFrame, key: str = "comment_id", fraction: float = 0.05,
     return df.filter(in_sample(F.col(key), fraction, seed))
 
 
+def sample_rows(df: DataFrame, fraction: float = 0.05, seed: int = 42, key: str | None = None) -> DataFrame:
+    """A sample of ``df`` without replacement; every row at a fraction of 1 or more.
+
+    With ``key`` the sample is keyed (``keyed_sample``): the same rows on every
+    run and partitioning. Without it, Spark's seeded Bernoulli sample is used,
+    which is repeatable only for the same partitioning of the input.
+    """
+    if fraction >= 1:
+        return df
+    if key is not None:
+        return keyed_sample(df, key, fraction, seed)
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
 def distinct_authors(author: str = "author", ignore: Sequence[str] = ("[deleted]",)):
     """Count of distinct author texts, NULLs and ``ignore`` markers left out."""
     return F.count_distinct(F.when(~F.col(author).isin(*ignore), F.col(author)))

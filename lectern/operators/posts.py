@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import integer_from_text
-from .comments import distinct_authors, drop_deleted
 from .words import top_k
 
 
@@ -45,5 +44,3 @@ def engagement(posts: DataFrame, current_comments: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("comments", "live_comments", "authors")],
     )
 
-
-__all__ = ["with_score_value", "top_posts", "engagement", "drop_deleted", "distinct_authors"]

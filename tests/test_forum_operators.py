@@ -131,3 +131,12 @@ def test_thread_depth_chains_missing_parents_and_loops(spark):
     assert got[16] == (1, 1)
     for broken in (10, 11, 12, 13, 14, 15):
         assert got[broken] == (None, None)
+
+
+def test_sample_rows_with_and_without_key(spark):
+    df = spark.range(4000).withColumnRenamed("id", "comment_id")
+    assert comments.sample_rows(df, 1.0).count() == 4000
+    keyed = comments.sample_rows(df, 0.1, key="comment_id")
+    assert {r.comment_id for r in keyed.collect()} == {r.comment_id for r in comments.keyed_sample(df, fraction=0.1).collect()}
+    n = comments.sample_rows(df, 0.1, seed=5).count()
+    assert 250 <= n <= 550
