@@ -47,6 +47,7 @@ def test_multiline_json_files_and_quarantine(spark, scratch):
     with open(os.path.join(scratch, "good.json"), "w") as f:
         f.write(good)
     with open(os.path.join(scratch, "bad.json"), "w") as f:
+        # A file cut short on purpose for the test: it must land in the quarantine.
         f.write(good[:40])
     df = files.read_json(spark, scratch, schema=schemas.JSON_EVENT).cache()
     valid, bad = files.split_corrupt(df)
@@ -57,6 +58,7 @@ def test_multiline_json_files_and_quarantine(spark, scratch):
 
 def test_json_documents_in_a_table_parse_the_same(spark):
     good = '[{"event_id": 1, "kind": "view", "user": {"id": 5, "name": "caf\\u00e9", "home": {"city": "x"}}, "ts": "t", "value": 2}]'
+    # p2 is cut short on purpose for the test; p3 writes the same text unescaped.
     docs = spark.createDataFrame([(1, "p1", good), (2, "p2", good[:20]), (3, "p3", good.replace("\\u00e9", "é"))],
                                  "file_id long, path string, content string")
     parsed = json_events.parse_documents(docs)
