@@ -8,7 +8,7 @@ text; unreadable epochs give a NULL month, which forms its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import period_label
@@ -244,3 +244,36 @@ def post_thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("depth").alias("avg_depth"),
         F.count(F.when(~known, F.lit(1))).alias("broken"),
     )
+
+
+def forum_word_lift(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 5) -> DataFrame:
+    """The ``k`` words most over-represented in each forum's live comments.
+
+    ``(forum, rank, word, count, lift)``: ``lift`` is the word's share of the
+    forum's words divided by its share of all words,
+    ``(count * all_words) / (forum_words * word_total)``, over words used at
+    least ``min_count`` times in the forum; ties go to the higher count, then
+    the word in code-point order. Counts are combined map-side; the per-forum
+    and per-word totals are joined as aggregates, and the per-forum ranking
+    keeps only ``k`` rows per forum and task before its shuffle.
+    """
+    live = live_comments(spark, data_dir)
+    tokens = live.select("forum", F.explode(words.words(F.col("body"))).alias("word"))
+    per_pair = tokens.groupBy("forum", "word").agg(F.count(F.lit(1)).alias("count"))
+    # One row per forum; the grand total is summed over this small table.
+    per_forum = per_pair.groupBy("forum").agg(F.sum("count").alias("forum_words"))
+    per_forum = per_forum.withColumn("all_words", F.sum("forum_words").over(Window.partitionBy()))
+    per_word = per_pair.groupBy("word").agg(F.sum("count").alias("word_total"))
+    scored = (
+        per_pair.filter(F.col("count") >= min_count)
+        .join(per_forum, "forum")
+        .join(per_word, "word")
+        .withColumn(
+            "lift",
+            (F.col("count").cast("double") * F.col("all_words"))
+            / (F.col("forum_words").cast("double") * F.col("word_total")),
+        )
+    )
+    order = [F.col("lift").desc(), F.col("count").desc(), F.col("word").asc()]
+    top = words.top_k_per_group(scored, ["forum"], order, k)
+    return top.select("forum", "rank", "word", "count", "lift")

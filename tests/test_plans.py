@@ -22,6 +22,7 @@ BATCH_JOBS = [
     (books, "sentence_chunks"), (books, "space_vocabulary_size"), (books, "approx_vocabulary_size"),
     (forum, "comments_monthly_activity"), (forum, "comments_monthly_sentiment"), (forum, "forum_monthly_sentiment"),
     (forum, "monthly_top_words"), (forum, "monthly_active_authors"), (forum, "post_engagement"),
+    (forum, "forum_word_lift"), (forum, "post_thread_summary"), (books, "entity_cooccurrence_by_book"),
     (forum, "comment_score_fold_total"), (forum, "forum_score_tuple_extremes"), (forum, "approx_monthly_score_quantiles"),
     (reports, "delay_report_hours"), (reports, "json_events_load"),
 ]
