@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalised_name, words
 
-MAX_INLINE_ENTITIES = 512
+MAX_INLINE_ENTITIES = 64
 GRAM = 3
 
 

@@ -13,9 +13,11 @@ Contributions are summed as integers in units of 1/2,000,000 and divided
 once at the end, so scores do not depend on summation order.
 
 For a lexicon of up to ``MAX_INLINE_TERMS`` terms (size checked first) the
-lexicon is inlined as map literals and every text is scored inside one
-projection with higher-order functions: no join, no shuffle. A larger lexicon
-is joined to the polar words instead.
+lexicon is inlined as literals and every text is scored inside one projection
+with higher-order functions: no join, no shuffle. Each word is first tested
+against the term list with ``IN``, which Spark evaluates as a hash-set probe,
+so only lexicon words reach the (linear) map lookup for their weight. A
+larger lexicon is joined to the polar words instead.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import words
 
-MAX_INLINE_TERMS = 4096
+MAX_INLINE_TERMS = 1024
 UNIT = 2_000_000  # contribution units per 1.0 of polarity
 THOUSAND = 1000
 
@@ -67,15 +69,20 @@ def _score_inline(df: DataFrame, text_col: str, rows: list, out: str, matched: s
     amps = {r["term"]: r["weight"] for r in rows if r["kind"] == "intensifier" and r["weight"] is not None}
     negators = sorted({r["term"] for r in rows if r["kind"] == "negator"})
     polar_map, amp_map = _string_map(polar), _string_map(amps)
-    neg_array = F.array(*[F.lit(t) for t in negators]) if negators else F.array().cast("array<string>")
+    polar_terms, amp_terms = sorted(polar), sorted(amps)
     w = F.col("__w")
 
+    def lookup(word: Column, terms: list[str], weights: Column) -> Column:
+        if not terms:
+            return F.lit(None).cast("bigint")
+        return F.when(word.isin(*terms), F.try_element_at(weights, word))
+
     def contribution(word: Column, i: Column) -> Column:
-        weight = F.try_element_at(polar_map, word)
+        weight = lookup(word, polar_terms, polar_map)
         before = F.get(w, i - 1)
-        amp = F.try_element_at(amp_map, before)
+        amp = lookup(before, amp_terms, amp_map)
         negator_slot = F.when(amp.isNull(), before).otherwise(F.get(w, i - 2))
-        negated = F.coalesce(F.array_contains(neg_array, negator_slot), F.lit(False))
+        negated = F.coalesce(negator_slot.isin(*negators), F.lit(False)) if negators else F.lit(False)
         return F.when(weight.isNotNull(), _contribution(weight, amp, negated))
 
     parts = F.filter(F.transform(w, contribution), lambda x: x.isNotNull())

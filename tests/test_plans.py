@@ -68,3 +68,8 @@ def test_word_counts_combine_map_side(spark, sf0001):
 def test_sampling_happens_before_scoring(spark, sf0001):
     text = optimized(forum.comments_monthly_sentiment(spark, sf0001))
     assert text.index("aggregate(") < text.index("md5(")
+
+
+def test_lexicon_words_are_found_with_a_hash_set(spark, sf0001):
+    text = plan_text(books.scored_sentence_table(spark, sf0001))
+    assert "INSET" in text.upper()
