@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,15 +31,29 @@ def read_text(spark: SparkSession, path: str, with_source: bool = False) -> Data
 def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
     """``(source, line_no, value)``: every line of every file with its 1-based number.
 
-    Each file is read whole (one row per file, so files should be book-sized
-    rather than unbounded) and cut at line feeds in the JVM, so numbering
-    needs no global ordering. A carriage return before a line feed stays at
-    the end of its line. A final line feed does not start an extra empty line.
+    Files are read line by line in ordinary splits, cut at line feeds only (a
+    carriage return before a line feed stays at the end of its line). Line
+    numbers come from a two-level count: each row's split start
+    (``_metadata.file_block_start``) and its order inside the split give its
+    position there; the lines of earlier splits of the same file are added
+    from a small table of per-split counts. No file is read whole and no task
+    sees more than one split's rows.
     """
-    files = spark.read.text(path, wholetext=True).withColumn("source", F.input_file_name())
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = files.select("source", F.posexplode(F.split(body, r"\n", -1)).alias("pos", "value"))
-    return lines.select("source", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+    raw = spark.read.option("lineSep", "\n").text(path)
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("__split"),
+        F.monotonically_increasing_id().alias("__rid"),
+        "value",
+    )
+    splits = rows.groupBy("source", "__split").agg(F.count(F.lit(1)).alias("__n"), F.min("__rid").alias("__first"))
+    earlier = Window.partitionBy("source").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(
+        "source", "__split", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")
+    )
+    numbered = rows.join(starts, ["source", "__split"])
+    line_no = F.col("__before") + (F.col("__rid") - F.col("__first")) + 1
+    return numbered.select("source", line_no.cast("int").alias("line_no"), "value")
 
 
 def read_csv(

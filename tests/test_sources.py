@@ -22,6 +22,29 @@ def test_text_lines_are_numbered_per_file(spark, scratch):
     assert files.read_text(spark, scratch).count() == 4
 
 
+def test_line_numbers_hold_across_many_splits(spark, scratch):
+    import random
+
+    rnd = random.Random(11)
+    expected = []
+    for name in ("big.txt", "small.txt", "empty.txt"):
+        count = {"big.txt": 3000, "small.txt": 3, "empty.txt": 0}[name]
+        lines = ["".join(rnd.choice("ab .\r") for _ in range(rnd.randrange(0, 30))) for _ in range(count)]
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write("".join(line + "\n" for line in lines))
+        expected += [(name, i + 1, line) for i, line in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = files.read_numbered_text(spark, scratch)
+        got = sorted((os.path.basename(r.source), r.line_no, r.value) for r in df.collect())
+        splits = df.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(expected)
+    assert splits > 1
+
+
 def test_csv_keeps_quoted_line_breaks_commas_and_quotes(spark, scratch):
     path = os.path.join(scratch, "posts.csv")
     with open(path, "w") as f:
