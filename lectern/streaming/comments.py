@@ -7,8 +7,8 @@ Both jobs publish one table version per micro-batch, keyed by the batch id
 (see ``lectern.sources.tables``). The merge for batch ``n`` always starts
 from the newest version of a batch before ``n``, so when Spark replays a
 batch after a stop or a lost executor, the replay rebuilds the same version
-and nothing is applied twice. Spark's checkpoint keeps the feed offsets and
-the per-comment state; the published tables keep the results.
+and nothing is applied twice. Spark's checkpoint keeps the feed offsets; the
+published tables keep the results and, for the monthly job, the state.
 
 * ``current_comments_stream`` merges every batch into the current-comment
   table with the current-version rule (latest ``retrieved_at``, then greater
@@ -33,6 +33,7 @@ from ..operators.comments import COMMENT_COLUMNS, current_versions, with_calenda
 from ..sources.schemas import COMMENTS
 from ..sources.tables import latest_version, publish
 
+
 def comment_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The comment feed folder as a streaming DataFrame with the declared schema."""
     reader = spark.readStream.schema(COMMENTS)
