@@ -76,3 +76,39 @@ def test_current_versions_ignore_order_and_partitioning(spark, rows, parts, rnd)
         if row[0] not in best or key(row) > key(best[row[0]]):
             best[row[0]] = row
     assert {r[0]: (r[6], r[8], r[7]) for r in a} == {c: (r[6], r[8], r[7]) for c, r in best.items()}
+
+
+def brute_depth(parents: dict[int, int | None]) -> dict[int, tuple[int | None, int | None]]:
+    out = {}
+    for node in parents:
+        seen, cur, depth = set(), node, 0
+        while True:
+            if cur in seen or cur not in parents:
+                out[node] = (None, None)
+                break
+            seen.add(cur)
+            if parents[cur] is None:
+                out[node] = (depth, cur)
+                break
+            cur, depth = parents[cur], depth + 1
+    return out
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(0, 40)), min_size=1, max_size=40))
+def test_thread_depth_matches_a_parent_walk(spark, parent_choices):
+    from lectern.operators.threads import thread_depth
+
+    parents = {i: p for i, p in enumerate(parent_choices)}
+    df = spark.createDataFrame([(i, p, 1) for i, p in parents.items()], "comment_id long, parent_id long, post_id long")
+    got = {r.comment_id: (r.depth, r.root_id) for r in thread_depth(df).collect()}
+    assert got == brute_depth(parents)
+
+
+def test_thread_depth_of_a_long_chain(spark):
+    from lectern.operators.threads import thread_depth
+
+    n = 700
+    df = spark.createDataFrame([(i, i - 1 if i else None, 1) for i in range(n)], "comment_id long, parent_id long, post_id long")
+    got = {r.comment_id: r.depth for r in thread_depth(df.repartition(3)).collect()}
+    assert got == {i: i for i in range(n)}
