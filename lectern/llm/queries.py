@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lectern.llm import exact_dedup, simhash
+from lectern.llm import byte_bpe, decontaminate, exact_dedup, quality, simhash
+from lectern.llm.samples import remainder
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +25,36 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint and the component of near copies it is in."""
     found = simhash.near_duplicates(_documents(spark, data_dir), shingle=4, max_bits=4)
     return found.select("doc_id", "fingerprint", "component_id")
+
+
+def token_ids(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Per document: number and digest of its token ids, and the digest of what they decode to."""
+    ranks = byte_bpe.read_ranks(ranks_path or default_ranks())
+    coded = byte_bpe.decode(byte_bpe.encode(_documents(spark, data_dir), ranks), ranks)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def default_ranks() -> str:
+    """The many-language rank file in the folder that TOKENIZER_DIR names."""
+    return f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the words that stand in benchmark passages, and the items these come from."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontaminate.contamination(_documents(spark, data_dir), items, window=10)
+    listed = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", listed.alias("items_sha256"), "contaminated")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely its text is well made; a third of the ids is held out of training."""
+    docs, held_out = _documents(spark, data_dir), remainder("doc_id", 3) == 1
+    model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    scored = quality.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
