@@ -23,8 +23,13 @@ def well_made(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The numbered documents that ``found`` doesn't list, without their number."""
-    return docs.join(found.select(F.col("row").alias("row number")), "row number", "left_anti").drop("row number")
+    """The numbered documents that ``found`` doesn't list, without their number.
+
+    The list is written first. Its size is then known when Spark plans the join,
+    so texts are shuffled only if the list is too large to send to every task.
+    """
+    listed = Workspace(docs.sparkSession, "pipeline").save(found.select(F.col("row").alias("row number")), "found")
+    return docs.join(listed, "row number", "left_anti").drop("row number")
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import byte_bpe, decontaminate, exact_dedup, quality, simhash
+from lectern.llm import byte_bpe, decontaminate, exact_dedup, language, quality, secrets, simhash, toxicity
 from lectern.llm.samples import remainder
 
 
@@ -58,3 +58,35 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
     scored = quality.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many secrets of each kind stand in its text, and where."""
+    found = secrets.find_secrets(_documents(spark, data_dir))
+    strong = F.filter("finds", lambda f: f["strong"])
+    count = lambda name: F.size(F.filter(strong, lambda f: f["name"] == name)).cast("long")
+    spans = lambda finds: F.array_join(F.transform(finds, lambda f: F.concat_ws(":", f["name"], f["start"], f["end"])), ",")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(spans(strong), 256).alias("base_sha256"),
+        spans(F.col("finds")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely its text is toxic; a quarter of the ids is held out of training."""
+    docs, held_out = _documents(spark, data_dir), remainder("doc_id", 4) == 2
+    model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    scored = toxicity.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text's language; a quarter of the ids is held out of training."""
+    docs, held_out = _documents(spark, data_dir), remainder("doc_id", 4) == 2
+    network = language.train(docs.where(~held_out))
+    named = language.identify(docs.select("doc_id", "text"), network)
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
