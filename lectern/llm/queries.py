@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import byte_bpe, decontaminate, exact_dedup, language, quality, secrets, simhash, toxicity
+from lectern.llm import byte_bpe, decontaminate, exact_dedup, language, quality, repeats, secrets, simhash, toxicity
 from lectern.llm.samples import remainder
 
 
@@ -90,3 +90,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     network = language.train(docs.where(~held_out))
     named = language.identify(docs.select("doc_id", "text"), network)
     return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words stand in passages that occur earlier, and the digest of the rest."""
+    cleaned = repeats.without_repeats(_documents(spark, data_dir), window=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -51,8 +51,11 @@ def grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), (np.concatenate(hashes) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def fit(buckets: np.ndarray, first: np.ndarray, labels: np.ndarray, epochs: int = 3, alpha: float = 0.1, beta: float = 1.0, l1: float = 0.5, l2: float = 1.0, seed: int = 7) -> Weights:
-    """Weights after ``epochs`` passes; text i has the distinct buckets first[i]:first[i + 1]."""
+def fit(buckets: np.ndarray, first: np.ndarray, labels: np.ndarray, epochs: int = 3, alpha: float = 0.1, beta: float = 1.0, l1: float = 0.5, l2: float = 1.0, weight: float = 4.0, seed: int = 7) -> Weights:
+    """Weights after ``epochs`` passes; text i has the distinct buckets first[i]:first[i + 1].
+
+    A text with label 1 counts ``weight`` times, as few texts have it.
+    """
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     bias = 1 << BITS
 
@@ -67,6 +70,7 @@ def fit(buckets: np.ndarray, first: np.ndarray, labels: np.ndarray, epochs: int
             at = np.append(buckets[first[i] : first[i + 1]], bias)
             w = weights(at)
             slope = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
+            slope *= weight if labels[i] else 1
             grown = n[at] + slope * slope
             z[at] += slope - (np.sqrt(grown) - np.sqrt(n[at])) / alpha * w
             n[at] = grown
