@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import byte_bpe, decontaminate, exact_dedup, language, quality, repeats, secrets, simhash, toxicity
+from lectern.llm import backoff_lm, byte_bpe, decontaminate, exact_dedup, language, quality, repeats, secrets, simhash, toxicity
 from lectern.llm.samples import remainder
 
 
@@ -96,3 +96,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words stand in passages that occur earlier, and the digest of the rest."""
     cleaned = repeats.without_repeats(_documents(spark, data_dir), window=20)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text's log10 probability; a tenth of the ids is held out of the counts."""
+    return backoff_lm.score(_documents(spark, data_dir), folds=10)
