@@ -82,7 +82,7 @@ def margins(x: Features, m: Machine) -> np.ndarray:
     return m.bias[0] + total[:, 0] + 0.5 * (total[:, 1:] ** 2 - squares[:, 1:]).sum(axis=1)
 
 
-def fit(x: Features, labels: np.ndarray, epochs: int = 12, batch: int = 256, rate: float = 0.01, decay: float = 1e-4, seed: int = 6) -> Machine:
+def fit(x: Features, labels: np.ndarray, steps: int = 600, batch: int = 256, rate: float = 0.01, decay: float = 1e-4, seed: int = 6) -> Machine:
     """Fit by Adam on the logistic loss."""
     rng = np.random.default_rng(seed)
     start = lambda n: np.concatenate([np.zeros((n, 1)), rng.normal(0, 0.05, (n, FACTORS))], axis=1).astype(np.float32)
@@ -90,30 +90,26 @@ def fit(x: Features, labels: np.ndarray, epochs: int = 12, batch: int = 256, rat
     if not len(labels):
         return m
     mean, spread = [[np.zeros_like(p) for p in m] for _ in range(2)]
-    step = 0
-    for _ in range(epochs):
-        order = rng.permutation(len(labels))
-        for low in range(0, len(order), batch):
-            at = order[low : low + batch]
-            sizes = np.diff(x.first)[at]
-            take = np.repeat(x.first[at] - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
-            part = Features(x.buckets[take], x.weights[take], np.append(0, np.cumsum(sizes)), x.statistics[at])
-            total, squares = _sums(part, m)
-            margin = m.bias[0] + total[:, 0] + 0.5 * (total[:, 1:] ** 2 - squares[:, 1:]).sum(axis=1)
-            error = ((1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[at]) / len(at)).astype(np.float32)
-            pull = np.concatenate([np.ones((len(at), 1), np.float32), total[:, 1:]], axis=1) * error[:, None]
-            by_statistic = part.statistics.T @ pull
-            by_statistic[:, 1:] -= m.statistics[:, 1:] * ((part.statistics**2).T @ error)[:, None]
-            own = np.repeat(np.arange(len(at)), sizes)
-            rows = pull[own] * part.weights[:, None]
-            rows[:, 1:] -= m.words[part.buckets, 1:] * (part.weights**2 * error[own])[:, None]
-            by_word = np.stack([np.bincount(part.buckets, rows[:, k], BUCKETS) for k in range(FACTORS + 1)], axis=1)
-            step += 1
-            for p, g, a, b in zip(m, (error.sum(keepdims=True), by_word, by_statistic), mean, spread):
-                g = g + decay * p
-                a += 0.1 * (g - a)
-                b += 0.001 * (g * g - b)
-                p -= rate * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.999**step)) + 1e-8)
+    for step in range(1, steps + 1):
+        at = rng.integers(0, len(labels), batch)
+        sizes = np.diff(x.first)[at]
+        take = np.repeat(x.first[at] - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
+        part = Features(x.buckets[take], x.weights[take], np.append(0, np.cumsum(sizes)), x.statistics[at])
+        total, squares = _sums(part, m)
+        margin = m.bias[0] + total[:, 0] + 0.5 * (total[:, 1:] ** 2 - squares[:, 1:]).sum(axis=1)
+        error = ((1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[at]) / len(at)).astype(np.float32)
+        pull = np.concatenate([np.ones((len(at), 1), np.float32), total[:, 1:]], axis=1) * error[:, None]
+        by_statistic = part.statistics.T @ pull
+        by_statistic[:, 1:] -= m.statistics[:, 1:] * ((part.statistics**2).T @ error)[:, None]
+        own = np.repeat(np.arange(len(at)), sizes)
+        rows = pull[own] * part.weights[:, None]
+        rows[:, 1:] -= m.words[part.buckets, 1:] * (part.weights**2 * error[own])[:, None]
+        by_word = np.stack([np.bincount(part.buckets, rows[:, k], BUCKETS) for k in range(FACTORS + 1)], axis=1)
+        for p, g, a, b in zip(m, (error.sum(keepdims=True), by_word, by_statistic), mean, spread):
+            g = g + decay * p
+            a += 0.1 * (g - a)
+            b += 0.001 * (g * g - b)
+            p -= rate * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.999**step)) + 1e-8)
     return m
 
 
