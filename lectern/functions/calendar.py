@@ -17,7 +17,7 @@ EPOCH_MAX = 253402300799
 SECONDS_PER_DAY = 86400
 
 # An optional minus sign followed by one or more ASCII digits, nothing else.
-INTEGER_TEXT = "^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def integer_from_text(text: Column) -> Column:

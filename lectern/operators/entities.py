@@ -55,26 +55,20 @@ def _pair_structs() -> Column:
 
 
 def _found_by_grams(sentences: DataFrame, keys: Sequence[str], text_col: str, entities: DataFrame) -> DataFrame:
-    """``(keys, entity)`` for every name found as a substring, via a gram equi-join."""
-    long_names = entities.filter(F.length("entity") >= GRAM).select(
-        "entity", F.substring("entity", 1, GRAM).alias("__gram")
-    )
+    """``(keys, entity)`` for every name found as a substring, via a gram equi-join.
+
+    A name is looked up by its first ``GRAM`` characters, or by all of a shorter one.
+    """
+    names = entities.select("entity", F.substring("entity", 1, GRAM).alias("__gram"))
+    places = f"sequence(1, greatest(length({text_col}), 1))"
+    lengths = ", ".join(f"transform({places}, p -> substring({text_col}, p, {n}))" for n in range(1, GRAM + 1))
     grams = sentences.select(
         *keys,
         F.col(text_col).alias("__text"),
-        F.explode(
-            F.expr(f"array_distinct(transform(sequence(1, greatest(length({text_col}) - {GRAM - 1}, 0)), "
-                   f"p -> substring({text_col}, p, {GRAM})))")
-        ).alias("__gram"),
-    )
-    long_found = (
-        grams.join(long_names, "__gram")
-        .filter(F.col("__text").contains(F.col("entity")))
-        .select(*keys, "entity")
+        F.explode(F.expr(f"array_distinct(concat({lengths}))")).alias("__gram"),
     )
-    short = _bounded_names(entities.filter(F.length("entity") < GRAM), 1 << 16) or []
-    short_found = sentences.select(*keys, F.explode(_found_inline(F.col(text_col), short)).alias("entity"))
-    return long_found.unionByName(short_found).distinct()
+    found = grams.join(names, "__gram").filter(F.col("__text").contains(F.col("entity")))
+    return found.select(*keys, "entity").distinct()
 
 
 def _found_by_words(sentences: DataFrame, keys: Sequence[str], text_col: str, entities: DataFrame) -> DataFrame:

@@ -10,8 +10,15 @@ from ..sources.schemas import JSON_EVENT
 
 
 def parse_documents(docs: DataFrame, content_col: str = "content", schema: StructType = JSON_EVENT) -> DataFrame:
-    """Add ``__events``: the parsed array, NULL for a file that is not valid JSON."""
-    return docs.withColumn("__events", F.from_json(F.col(content_col), ArrayType(schema), {"mode": "PERMISSIVE"}))
+    """Add ``__events``: the parsed array, NULL for a file that is not valid JSON.
+
+    The content is parsed as the one element of an outer array, since the parser
+    ignores what follows the first value of a text.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit("["), F.col(content_col), F.lit("]"))
+    parsed = docs.withColumn("__all", F.from_json(wrapped, ArrayType(ArrayType(schema)), strict))
+    return parsed.withColumn("__events", F.when(F.size("__all") == 1, F.col("__all")[0])).drop("__all")
 
 
 def events(parsed: DataFrame, keys=("file_id",)) -> DataFrame:

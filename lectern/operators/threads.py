@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 
 from ..session import work_root
 
-MAX_ROUNDS = 128
-
 
 def thread_depth(comments: DataFrame, key: str = "comment_id", parent: str = "parent_id") -> DataFrame:
     """``(comment_id, post_id, depth, root_id)`` for a table with one row per ``key``."""
     work_root(comments.sparkSession)
-    nodes = comments.select(F.col(key).alias("id"), F.col(parent).alias("parent"), "post_id")
+    nodes = comments.select(F.col(key).alias("id"), F.col(parent).alias("parent"), "post_id").checkpoint()
     known = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("__known"))
-    start = nodes.join(known, "parent", "left")
+    # Top-level comments share a NULL parent, which a join would send to one task.
+    replies = nodes.filter(F.col("parent").isNotNull()).join(known, "parent", "left")
+    start = replies.unionByName(nodes.filter(F.col("parent").isNull()).withColumn("__known", F.lit(None).cast("boolean")))
     top = F.col("parent").isNull()
     broken = F.col("parent").isNotNull() & F.col("__known").isNull()
     state = start.select(
@@ -46,9 +46,7 @@ def thread_depth(comments: DataFrame, key: str = "comment_id", parent: str = "pa
         return row[0] or 0, row[1]
 
     done_count, total = resolved_and_total(state)
-    for _ in range(MAX_ROUNDS):
-        if done_count == total:
-            break
+    while done_count < total:
         pending = state.filter(~F.col("done"))
         target = state.select(
             F.col("id").alias("anc"),

@@ -24,9 +24,9 @@ def raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "comments")
 
 
-def current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per comment_id."""
-    return comments.current_versions(raw_comments(spark, data_dir))
+def current_comments(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One current row per comment_id, with all columns or only those named."""
+    return comments.current_versions(raw_comments(spark, data_dir), columns=columns)
 
 
 def live_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def comments_ingest(spark: SparkSession, data_dir: str, out_root: str | None = N
     quarantine = parsed.filter(F.col("created_at").isNull()).select(*comments.COMMENT_COLUMNS)
     publish(quarantine, f"{root}/comments_quarantine")
     path = publish(clean, f"{root}/comments_clean", partition_by=("year", "month"))
-    return spark_read_version(spark, path).select(
+    return spark.read.schema(clean.schema).parquet(path).select(
         "comment_id", "post_id", "parent_id", "forum", "author", "created_at",
         F.col("year").cast("int"), F.col("month").cast("int"), "retrieved_at", "body", "score",
     )
@@ -142,7 +142,7 @@ def forum_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_score_fold_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row ``(total, min_score, max_score, first_score)`` of current scores."""
-    return reductions.fold_summary(current_comments(spark, data_dir), "score", "comment_id")
+    return reductions.fold_summary(current_comments(spark, data_dir, ("score",)), "score", "comment_id")
 
 
 def forum_score_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,19 +14,14 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..operators import classify
 from ..session import dataset_path
-from ..sources.tables import latest_version, read_table, source_fingerprint, table_path
+from ..sources.tables import latest_version, read_table
 
 REQUIRED = ("message", "label")
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Model folder of the current contents of ``data_dir``'s message table.
-
-    The folder name carries a fingerprint of the table's files, so a changed
-    table never reuses a model trained on its earlier contents.
-    """
-    tag = source_fingerprint(spark, table_path(data_dir, "messages"))
-    return dataset_path(spark, data_dir, "models", f"spam_classifier-{tag}")
+    """Folder of the models trained on ``data_dir``; the newest one scores new messages too."""
+    return dataset_path(spark, data_dir, "models", "spam_classifier")
 
 
 def messages_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +83,8 @@ def spam_classifier_coefficients(spark: SparkSession, data_dir: str, model_dir:
 
 
 def _predictions(model: classify.Classifier, test: DataFrame) -> DataFrame:
-    scored = model.predict(model.with_label_index(test))
+    # The index is read here so that a label unseen in training fails the job.
+    scored = model.predict(model.with_label_index(test)).filter(F.col("label_index") >= 0)
     return scored.select("message_id", "message", "label", "prediction", "predicted_label")
 
 

@@ -8,6 +8,7 @@ a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -25,7 +26,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="lectern-")
         _LOCAL_ROOTS[sc.applicationId] = root

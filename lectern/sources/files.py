@@ -88,6 +88,7 @@ def read_json(
     their path in ``source``; ``split_corrupt`` separates them.
     """
     reader = spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE")
+    reader = reader.option("allowSingleQuotes", False).option("allowNonNumericNumbers", False)
     reader = reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
     if schema is not None:
         reader = reader.schema(StructType([*schema.fields, *_corrupt_field()]))
@@ -138,10 +139,10 @@ def from_values(spark: SparkSession, rows: Iterable, schema: StructType | str) -
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate tables with the same columns by name, keeping duplicates."""
+    """Concatenate tables column by column in order, keeping duplicates; column counts must agree."""
     if not frames:
         raise ValueError("nothing to concatenate")
     out = frames[0]
     for df in frames[1:]:
-        out = out.unionByName(df)
+        out = out.union(df)
     return out

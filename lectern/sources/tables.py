@@ -22,12 +22,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    reader = spark.read
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    Fails naming the declared columns that the files lack; a declared schema
+    alone would read them as NULL.
+    """
+    path = table_path(data_dir, name)
     schema = schemas.TABLES.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    if schema is None:
+        return spark.read.parquet(path)
+    missing = sorted(set(schema.fieldNames()) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -105,16 +112,3 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     """Mark a version folder written by several writers as complete."""
     fs, jpath = _fs(spark, path)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"), False).close()
-
-
-def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short tag that changes whenever the files under ``path`` change (sizes and times)."""
-    import hashlib
-
-    fs, jpath = _fs(spark, path)
-    parts = []
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        status = files.next()
-        parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:12]

@@ -25,10 +25,9 @@ def test_word_positions_skip_leading_separators(spark):
 
 
 def test_word_counts_of_three_short_lines(spark):
-    df = lines_df(spark, ["India USA India", "UK India USA", "Nepal Peru Chile x"])
+    df = lines_df(spark, ["Tea and toast", "more tea; tea and jam", "jam"])
     counts = {r.word: r["count"] for r in words.word_counts(df, "value").collect()}
-    assert counts["india"] == 3 and counts["usa"] == 2 and counts["peru"] == 1
-    assert sum(counts.values()) == 10
+    assert counts == {"tea": 3, "and": 2, "jam": 2, "toast": 1, "more": 1}
 
 
 def test_space_tokens_keep_leading_and_inner_empties(spark):
