@@ -3,7 +3,7 @@
 Subpackages:
 
 - ``functions``: column expressions (word and sentence cutting, UTC calendar
-  parts from epoch text, keyed sampling, feature hashing).
+  parts from epoch text, keyed sampling).
 - ``sources``: declared schemas, table and file readers, versioned publishing.
 - ``operators``: DataFrame-to-DataFrame building blocks (words, sentences,
   entities, sentiment, comments, posts, reductions, reports, JSON events,

@@ -1 +1 @@
-"""Column-level building blocks: text cutting, calendar parsing, sampling, hashing."""
+"""Column-level building blocks: text cutting, calendar parsing, sampling."""

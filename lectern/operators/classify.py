@@ -149,15 +149,12 @@ def coefficients(classifier: Classifier) -> list[tuple[int, int, float, float]]:
     return rows
 
 
-# The storage form of MLlib's vector type: dense vectors (type 1) carry only
-# values, sparse ones (type 0) indices and values.
-_VECTOR_FORM = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
-
-
 def sparse_entries(df: DataFrame, vector_col: str, keys: list[str]) -> DataFrame:
-    """``(keys, index, value)`` for every stored non-zero entry of a vector column."""
-    form = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_FORM)
-    vec = df.select(*keys, form["v"].alias("__v"))
+    """``(keys, index, value)`` for every stored non-zero entry of a vector column.
+
+    A stored sparse vector (type 0) has indices and values, a dense one values only.
+    """
+    vec = df.select(*keys, F.unwrap_udt(F.col(vector_col)).alias("__v"))
     dense_index = F.sequence(F.lit(0), F.size("__v.values") - 1)
     indices = F.when(F.col("__v.type") == 0, F.col("__v.indices")).otherwise(dense_index)
     pairs = vec.select(*keys, F.explode(F.arrays_zip(indices.alias("index"), F.col("__v.values").alias("value"))).alias("__e"))

@@ -123,10 +123,9 @@ def sentence_sentiment_scores(spark: SparkSession, data_dir: str, out_root: str
 
 
 def _entity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(book_id, sentence_no, sentiment, entity)`` for every mention."""
-    return entities.entity_mentions(
-        scored_sentence_table(spark, data_dir), _watched(spark, data_dir), carry=("sentiment",)
-    )
+    """Every mention with its sentence's ``sentiment``; sentences that name nobody aren't scored."""
+    mentions = entities.entity_mentions(sentence_table(spark, data_dir), _watched(spark, data_dir), carry=("text",))
+    return sentiment.score_sentiment(mentions, "text", _lexicon(spark, data_dir), keys=("book_id", "sentence_no", "entity"))
 
 
 def entity_sentiment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

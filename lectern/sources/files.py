@@ -102,13 +102,17 @@ def _corrupt_field():
 
 
 def split_corrupt(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid rows, distinct paths of files that did not parse)``."""
+    """``(valid rows, distinct paths of files that did not parse)``.
+
+    Spark parses only the columns a query uses, and finds faults only there. So
+    both parts ask for all columns, whatever is selected from them later.
+    """
     if CORRUPT_COLUMN not in df.columns:
         return df, df.sparkSession.createDataFrame([], "source string")
-    marked = df.withColumn("__bad", F.col(CORRUPT_COLUMN).isNotNull())
-    valid = marked.filter(~F.col("__bad")).drop("__bad", CORRUPT_COLUMN)
-    bad = marked.filter(F.col("__bad")).select("source").distinct()
-    return valid, bad
+    fields = [c for c in df.columns if c not in (CORRUPT_COLUMN, "source")]
+    parsed = df.filter(F.to_json(F.struct(*fields)).isNotNull())
+    valid = parsed.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    return valid, parsed.filter(F.col(CORRUPT_COLUMN).isNotNull()).select("source").distinct()
 
 
 def read_parts(

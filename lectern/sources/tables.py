@@ -87,11 +87,22 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
+def version_key(path: str) -> str:
+    """The order key in a version's name or path."""
+    return path.rsplit("/", 1)[-1][1:].split("-")[0]
+
+
+def versions_between(spark: SparkSession, root: str, after: str | None, before: str | None) -> list[str]:
+    """Paths of the complete versions with a key above ``after`` and below ``before``; None is no bound."""
+    keys = [(version_key(n), n) for n in complete_versions(spark, root)]
+    return [f"{root.rstrip('/')}/{n}" for k, n in keys if (after is None or k > after) and (before is None or k < before)]
+
+
 def latest_version(spark: SparkSession, root: str, before: str | None = None) -> str | None:
     """Path of the newest complete version, optionally only among keys below ``before``."""
     names = complete_versions(spark, root)
     if before is not None:
-        names = [n for n in names if n[1:].split("-")[0] < before]
+        names = [n for n in names if version_key(n) < before]
     return f"{root.rstrip('/')}/{names[-1]}" if names else None
 
 

@@ -3,24 +3,21 @@
 The feed is a folder that receives Parquet files of comment deliveries, in
 rough fetch order, with repeats, late rows and later versions of comments.
 
-Both jobs publish one table version per micro-batch, keyed by the batch id
-(see ``lectern.sources.tables``). The merge for batch ``n`` always starts
-from the newest version of a batch before ``n``, so when Spark replays a
-batch after a stop or a lost executor, the replay rebuilds the same version
-and nothing is applied twice. Spark's checkpoint keeps the feed offsets; the
-published tables keep the results and, for the monthly job, the state.
-
-* ``current_comments_stream`` merges every batch into the current-comment
-  table with the current-version rule (latest ``retrieved_at``, then greater
-  score, then greater body). The rule is idempotent and order-free, so late
-  and repeated rows are safe.
-* ``monthly_activity_stream`` keeps a state table with the current version
-  of every comment and the month it counts in. A batch looks up the earlier
-  versions of its own comments only, merges them with the new rows, and
-  turns the difference into month changes: -1 where a replaced version was
-  live, +1 where the new current version is. A deleting edit thus removes
-  the comment from its month. The changes are added to the small month table;
-  the work is all JVM-side joins and aggregates.
+A batch writes only its own rows: a change set, keyed by the batch id. A stored
+table is all its change sets together, read by the current-version rule (latest
+``retrieved_at``, then greater score, then greater body). The rule is idempotent
+and order-free, so late, repeated and replayed rows are safe. Every
+``compact_every`` batches the table is also written whole, and readers start
+from there. Spark's checkpoint keeps the feed offsets.
+
+* ``current_comments_stream`` stores the current comments.
+* ``monthly_activity_stream`` stores every comment's current version with the
+  month it counts in. A batch looks up the earlier versions of its own comments
+  only, merges them with the new rows, and turns the difference into month
+  changes: -1 where a replaced version was live, +1 where the new current
+  version is. A deleting edit thus removes the comment from its month. The
+  changes are added to the small month table. A batch starts from what the
+  batches before it stored, so a replay applies nothing twice.
 """
 
 from __future__ import annotations
@@ -31,7 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.comments import COMMENT_COLUMNS, current_versions, with_calendar
 from ..sources.schemas import COMMENTS
-from ..sources.tables import latest_version, publish
+from ..sources.tables import latest_version, publish, version_key, versions_between
+
+#: Change sets after which a stored table is written whole.
+COMPACT_EVERY = 100
 
 
 def comment_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,19 +52,37 @@ def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _stored(spark: SparkSession, root: str, before: str | None = None) -> tuple[list[str], int]:
+    """Folders that hold the table at ``root``, and how many of them are change sets."""
+    whole = latest_version(spark, f"{root}/whole", before)
+    changes = versions_between(spark, f"{root}/changes", whole and version_key(whole), before)
+    return [*([whole] if whole else []), *changes], len(changes)
+
+
+def _store(rows: DataFrame, root: str, key: str, compact_every: int) -> None:
+    """Add a change set to the table at ``root``; write the table whole once enough have gathered."""
+    spark = rows.sparkSession
+    publish(rows, f"{root}/changes", order_key=key)
+    folders, changes = _stored(spark, root)
+    if changes >= compact_every:
+        publish(current_versions(spark.read.schema(rows.schema).parquet(*folders)), f"{root}/whole", order_key=key)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current comments that ``current_comments_stream`` keeps at ``root``."""
+    folders, _ = _stored(spark, root)
+    if not folders:
+        raise FileNotFoundError(f"no comments stored under {root}")
+    return current_versions(spark.read.parquet(*folders))
+
+
 def current_comments_stream(
-    feed: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True
+    feed: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
 ) -> StreamingQuery:
-    """Start the stream that upserts every batch into the current-comment table at ``table_root``."""
-    spark = feed.sparkSession
+    """Start the stream that upserts every batch into the table at ``table_root``; see ``read_current``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        key = _batch_key(batch_id)
-        rows = batch.select(*COMMENT_COLUMNS)
-        base = latest_version(spark, table_root, before=key)
-        if base is not None:
-            rows = spark.read.parquet(base).select(*COMMENT_COLUMNS).unionByName(rows)
-        publish(current_versions(rows), table_root, order_key=key)
+        _store(current_versions(batch.select(*COMMENT_COLUMNS)), table_root, _batch_key(batch_id), compact_every)
 
     return _start(feed.writeStream.foreachBatch(merge), checkpoint_dir, available_now)
 
@@ -101,6 +119,7 @@ def monthly_activity_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     state_root: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream that keeps live-comment counts per UTC month at ``table_root``.
 
@@ -118,17 +137,15 @@ def monthly_activity_stream(
         key = _batch_key(batch_id)
         incoming = _placed(batch).persist()
         touched = incoming.select("comment_id").distinct()
-        state_path = latest_version(spark, state_root, before=key)
-        if state_path is None:
-            old = incoming.limit(0)
-            kept = incoming.limit(0)
+        folders, _ = _stored(spark, state_root, before=key)
+        if folders:
+            state = spark.read.schema(incoming.schema).parquet(*folders)
+            old = current_versions(state.join(touched, "comment_id", "left_semi"))
         else:
-            state = spark.read.parquet(state_path)
-            old = state.join(touched, "comment_id", "left_semi")
-            kept = state.join(touched, "comment_id", "left_anti")
+            old = incoming.limit(0)
         merged = current_versions(old.unionByName(incoming))
         counts = _add_changes(spark, latest_version(spark, table_root, before=key), _month_changes(old, merged))
-        publish(kept.unionByName(merged), state_root, order_key=key)
+        _store(merged, state_root, key, compact_every)
         publish(counts.filter(F.col("count") != 0).select("year", "month", F.col("count").cast("long")),
                 table_root, order_key=key)
         incoming.unpersist()

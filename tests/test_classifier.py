@@ -6,7 +6,6 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from lectern.functions.hashing import term_slot
 from lectern.operators import classify
 from lectern.plans import messages
 
@@ -32,11 +31,6 @@ def test_tokens_match_the_word_rule(spark):
     assert got == [["500", "caf", "win"], []]
 
 
-@pytest.mark.parametrize("term", ["a", "ab", "abc", "abcd", "abcde", "free", "winner", "_1", "2027", "txt"])
-def test_slots_agree_with_hashing_tf(term):
-    assert term_slot(term, 10000) == HashingTF(numFeatures=10000).indexOf(term)
-
-
 def test_hashed_counts_sum_to_term_counts(spark, sf001):
     counts = messages.message_hashed_term_counts(spark, sf001)
     per_message = {r.message_id: r.n for r in counts.groupBy("message_id").agg(F.sum("count").alias("n")).collect()}
@@ -45,8 +39,9 @@ def test_hashed_counts_sum_to_term_counts(spark, sf001):
     assert per_message == expected
     sample = counts.limit(50).collect()
     tokens = {r.message_id: r.tokens for r in terms.collect()}
+    slot = HashingTF(numFeatures=10000).indexOf
     for r in sample:
-        assert sum(1 for t in tokens[r.message_id] if term_slot(t, 10000) == r.slot) == r["count"]
+        assert sum(1 for t in tokens[r.message_id] if slot(t) == r.slot) == r["count"]
 
 
 def test_model_beats_the_majority_class(spark, sf001, scratch):
@@ -82,11 +77,11 @@ def test_top_terms_match_a_brute_force_ranking(spark, sf001, scratch):
     counts = Counter(
         t for r in messages.message_tokens_no_stop_words(spark, sf001).collect() if r.message_id in train_ids for t in r.tokens
     )
-    expected = []
+    slot, expected = HashingTF(numFeatures=10000).indexOf, []
     for label_index, label in enumerate(labels):
         cands = []
         for term, n in counts.items():
-            w = weights[term_slot(term, 10000)]
+            w = weights[slot(term)]
             if w != 0.0 and (w > 0) == (label_index == 1):
                 cands.append((-abs(w), -n, term, w))
         for rank, (_, n, term, w) in enumerate(sorted(cands)[:5], start=1):

@@ -72,11 +72,12 @@ def test_multiline_json_files_and_quarantine(spark, scratch):
     with open(os.path.join(scratch, "bad.json"), "w") as f:
         # A file cut short on purpose for the test: it must land in the quarantine.
         f.write(good[:40])
-    df = files.read_json(spark, scratch, schema=schemas.JSON_EVENT).cache()
+    df = files.read_json(spark, scratch, schema=schemas.JSON_EVENT)
     valid, bad = files.split_corrupt(df)
     got = sorted((r.event_id, r.kind, r.user.home.city, r.tags, r.value, r.note) for r in valid.collect())
     assert got == [(1, "view", "São", ["a"], 1.0, None), (2, "Vote", None, None, None, "x\ny")]
     assert [os.path.basename(r.source) for r in bad.collect()] == ["bad.json"]
+    assert valid.select("event_id").count() == 2
 
 
 def test_json_documents_in_a_table_parse_the_same(spark):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
+import pytest
 from compare import rows
 from pyspark.sql import functions as F
 
@@ -63,9 +65,17 @@ def everything(spark):
 def test_current_table_after_restart_equals_batch(spark, scratch):
     table = run(spark, scratch, streams.current_comments_stream, [DELIVERIES[:1], DELIVERIES[1:]])
     expected = comments.current_versions(everything(spark))
-    got = read_published(spark, table)
+    got = streams.read_current(spark, table)
     assert rows(got.select(*expected.columns).collect()) == rows(expected.collect())
-    assert len(complete_versions(spark, table)) == 3
+    written = [spark.read.parquet(f"{table}/changes/{v}").count() for v in complete_versions(spark, f"{table}/changes")]
+    assert written == [3, 3, 3], "a batch writes its own comments only"
+
+
+@pytest.mark.parametrize("start,read", [(streams.current_comments_stream, streams.read_current), (streams.monthly_activity_stream, read_published)])
+def test_tables_written_whole_now_and_then_stay_the_same(spark, scratch, start, read):
+    plain = run(spark, f"{scratch}/plain", start, [DELIVERIES])
+    compacted = run(spark, f"{scratch}/compacted", partial(start, compact_every=2), [DELIVERIES])
+    assert rows(read(spark, compacted).collect()) == rows(read(spark, plain).collect())
 
 
 def test_monthly_counts_after_restart_equal_batch(spark, scratch):
