@@ -69,7 +69,8 @@ def _run(d: Direction, data: np.ndarray, keep: bool = False):
 def _back(d: Direction, data: np.ndarray, states: np.ndarray, gates: list, pull: np.ndarray) -> Direction:
     """Gradients of one direction; ``pull`` is the loss's slope in each labelled state."""
     u, steps = UNITS, len(data)
-    by_byte, by_state = np.zeros_like(d.byte), np.zeros_like(d.state)
+    by_state = np.zeros_like(d.state)
+    slopes = np.empty((3 * u, *data.shape), np.float32)
     carried = np.zeros_like(states[0])
     for t in range(steps - 1, -1, -1):
         h, (zr, c) = states[t], gates[t]
@@ -81,7 +82,9 @@ def _back(d: Direction, data: np.ndarray, states: np.ndarray, gates: list, pull:
         carried = dh * (1 - z) + drh * r + d.state[: 2 * u].T @ dzr
         by_state[: 2 * u] += dzr @ h.T
         by_state[2 * u :] += dc @ (r * h).T
-        by_byte += np.concatenate([dzr, dc]) @ (np.arange(256) == data[t][:, None]).astype(np.float32)
+        slopes[: 2 * u, t], slopes[2 * u :, t] = dzr, dc
+    seen = data.ravel()
+    by_byte = np.stack([np.bincount(seen, slope.ravel(), 256) for slope in slopes]).astype(np.float32)
     return Direction(by_byte, by_state, np.zeros_like(d.out))
 
 
