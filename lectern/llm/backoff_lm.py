@@ -3,8 +3,9 @@
 Pairs that were seen get their count, less a Good-Turing discount for low ones.
 What the discounts free is shared among the words not seen after that word, in
 proportion to their own probability, so that each word's successors sum to one.
-Counts stay in tables cut by ranges of words and pairs; every unit of documents
-asks for those of its own words and pairs only.
+Counts stay in tables cut by ranges of hashes of whole words and pairs, so that
+a frequent word's pairs are spread over all ranges. What is known of a word's
+successors are sums, which the units of documents add up in an exchange of their own.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 
 from lectern.llm.exchange import Arrays, Unit, ask, ranges, split, units, unpack, visit
 from lectern.llm.storage import Workspace
-from lectern.llm.words import SPACED_LOWER, scan_words
+from lectern.llm.words import SPACED_LOWER, mix, scan_words
 
 #: Counts up to this one are discounted.
 LOW = 5
+#: Tokens in the longest run that is counted.
+ORDER = 2
 #: The token that ends every text, beside the hashes of words.
 _END = np.uint64(0x9D5C3B1F77A24E61)
-_PAIR = np.uint64(32)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Discounts(NamedTuple):
@@ -92,122 +95,116 @@ def _tokens(unit: Unit, folds: int) -> Tokens:
     return Tokens(np.insert(words.hashes, words.first[1:], _END), first, np.repeat(~held_out(unit.ids, folds), np.diff(first)))
 
 
-def _words(folds: int):
-    """Each distinct word, and how often the unit has it to learn from."""
+class Grams(NamedTuple):
+    """Distinct runs of tokens of one length.
 
-    def question(unit: Unit, _: list[Arrays]) -> Arrays:
-        tokens = _tokens(unit, folds)
-        keys, which = np.unique(tokens.hashes, return_inverse=True)
-        return [keys, np.bincount(which, tokens.learned, len(keys)).astype(np.uint32)]
+    These are their sorted keys, the last token of each one's first occurrence,
+    the run that ends at each token, and, likewise sorted, the distinct contexts
+    (runs without their last token) and the context of each run.
+    """
+
+    keys: np.ndarray
+    at: np.ndarray
+    which: np.ndarray
+    contexts: np.ndarray
+    context: np.ndarray
 
-    return question
 
+def _keys(tokens: Tokens, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the run of ``size`` tokens that ends at each token, and of its context; 0 before a text's first token."""
+    keys, before = tokens.hashes, np.zeros_like(tokens.hashes)
+    for _ in range(size - 1):
+        before = np.append(np.uint64(0), keys[:-1])
+        before[tokens.first[:-1]] = 0
+        keys = mix(before * _STEP + tokens.hashes)
+    return keys, before
 
-def _first_only(sums: np.ndarray, asked: list[Arrays]) -> list[np.ndarray]:
-    """The sums of a range, told to the first unit that asks so that they are found once."""
-    return [sums, *[sums[:0]] * (len(asked) - 1)]
 
+def _grams(tokens: Tokens, size: int) -> Grams:
+    keys, before = _keys(tokens, size)
+    known, at, which = np.unique(keys, return_index=True, return_inverse=True)
+    return Grams(known, at, which, *np.unique(before[at], return_inverse=True))
 
-def _count_words(parts: int):
-    """A number below 2**32 for each word, its count over all units, and the range's summary."""
 
-    def judge(asked: list[Arrays]) -> list[Arrays]:
-        keys, counts = (np.concatenate(x) for x in zip(*asked))
-        known, which = np.unique(keys, return_inverse=True)
-        total = np.bincount(which, counts, len(known)).astype(np.int64)
-        part = next((k for k in range(parts - 1, 0, -1) if len(known) and known[0] >= (k << 64) // parts), 0)
-        low, high = ((k << 32) // parts + 1 for k in (part, part + 1))
-        if low + len(known) >= high:
-            raise OverflowError("more distinct words than 32 bits can number")
-        numbers = (which + low).astype(np.uint64)
-        return [list(x) for x in zip(split(numbers, asked), split(total[which], asked), _first_only(summary(total), asked))]
+def _runs(folds: int, size: int):
+    """Each distinct run of ``size`` tokens, and how often the unit has it to learn from."""
+
+    def question(unit: Unit, _: list[Arrays]) -> Arrays:
+        tokens = _tokens(unit, folds)
+        keys, which = np.unique(_keys(tokens, size)[0], return_inverse=True)
+        return [keys, np.bincount(which, tokens.learned, len(keys)).astype(np.uint32)]
 
-    return judge
+    return question
 
 
-class Pairs(NamedTuple):
-    """Distinct pairs of word numbers, the pair of each token, and the count of the second word of each pair."""
+def _count(asked: list[Arrays]) -> list[Arrays]:
+    """Each run's count over all units, whether this unit is the first that has it, and the range's summary."""
+    keys, counts = (np.concatenate(x) for x in zip(*asked))
+    known, at, which = np.unique(keys, return_index=True, return_inverse=True)
+    total = np.bincount(which, counts, len(known)).astype(np.int64)
+    first = np.zeros(len(keys), bool)
+    first[at] = True
+    # The summary is told to the first unit that asks, so that it is found once.
+    sums = [summary(total), *[np.empty(0, np.int64)] * (len(asked) - 1)]
+    return [list(x) for x in zip(split(total[which], asked), split(first, asked), sums)]
 
-    keys: np.ndarray
-    which: np.ndarray
-    counts: np.ndarray
 
+def _chances(tokens: Tokens, told: list[Arrays], levels: list[Discounts]) -> np.ndarray:
+    """Probability of each token after those before it, by runs as long as there are levels."""
+    chance = word_shares(told[0][0], levels[0])[_grams(tokens, 1).which]
+    for size, level in enumerate(levels[1:], 2):
+        (counts, *_), (base, rest) = told[2 * size - 3 : 2 * size - 1]
+        grams = _grams(tokens, size)
+        seen = level.keep(counts) / base[grams.context]
+        chance = np.where(counts[grams.which] > 0, seen[grams.which], rest[grams.context][grams.which] * chance)
+    return chance
 
-def _pairs(tokens: Tokens, told: Arrays) -> Pairs:
-    _, which = np.unique(tokens.hashes, return_inverse=True)
-    numbers = told[0][which] if len(which) else np.empty(0, np.uint64)
-    before = np.append(np.uint64(0), numbers[:-1])[: len(numbers)]
-    before[tokens.first[:-1]] = 0
-    keys, at, pair = np.unique(before << _PAIR | numbers, return_index=True, return_inverse=True)
-    return Pairs(keys, pair, told[1][which[at]])
 
+def _successors(folds: int, levels: list[Discounts]):
+    """What the unit knows of each context's successors: their count, what discounts free, and their probability one level down.
 
-def _word_pairs(folds: int):
-    """Each distinct pair, how often the unit has it to learn from, and the count of its second word."""
+    Only the first unit that has a run tells of it, so that sums over all units
+    have each run once.
+    """
 
     def question(unit: Unit, told: list[Arrays]) -> Arrays:
         tokens = _tokens(unit, folds)
-        pairs = _pairs(tokens, told[0])
-        return [pairs.keys, np.bincount(pairs.which, tokens.learned, len(pairs.keys)).astype(np.uint32), pairs.counts.astype(np.int64)]
+        grams = _grams(tokens, len(levels))
+        counts, first, _ = told[-1]
+        counts = counts * first
+        shorter = _chances(tokens, told[:-1], levels[:-1])[grams.at]
+        facts = counts, counts - levels[-1].keep(counts), np.where(counts > 0, shorter, 0)
+        total, freed, shared = (np.bincount(grams.context, x, len(grams.contexts)) for x in facts)
+        return [grams.contexts, total.astype(np.int64), freed, shared]
 
     return question
 
 
-def _heads(keys: np.ndarray) -> np.ndarray:
-    """Where the first word of sorted pairs changes."""
-    first = keys >> _PAIR
-    return np.flatnonzero(np.append(True, first[1:] != first[:-1])[: len(keys)])
-
+def _back_off(asked: list[Arrays]) -> list[Arrays]:
+    """For each context what kept counts are divided by, and the factor for successors never seen."""
+    keys, *facts = (np.concatenate(x) for x in zip(*asked))
+    known, which = np.unique(keys, return_inverse=True)
+    total, freed, shared = (np.bincount(which, x, len(known)) for x in facts)
+    base = (total + (freed == 0)).astype(np.int64)
+    rest = np.where(total > 0, np.where(freed == 0, 1, freed) / base / np.maximum(1 - shared, 1e-12), 1)
+    return [list(x) for x in zip(split(base[which], asked), split(rest[which], asked))]
 
-def _count_pairs(words: Discounts):
-    """Each pair's count, and for each first word what is known of its successors.
 
-    These are their total count, how many have each low count, and the sum of
-    their own probabilities. All pairs of a first word are in one range.
-    """
-
-    def judge(asked: list[Arrays]) -> list[Arrays]:
-        keys, counts, second = (np.concatenate(x) for x in zip(*asked))
-        known, at, which = np.unique(keys, return_index=True, return_inverse=True)
-        total = np.bincount(which, counts, len(known)).astype(np.int64)
-        heads = _heads(known)
-        owner = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(known))))
-        by_head = lambda x: np.bincount(owner, x, len(heads))
-        low = [by_head(total == r).astype(np.uint32) for r in range(1, LOW + 1)]
-        shared = by_head(np.where(total > 0, word_shares(second[at], words), 0)).astype(np.float64)
-        facts = [by_head(total).astype(np.int64), *low, shared]
-        out = []
-        for (own, *_), own_counts, sums in zip(asked, split(total[which], asked), _first_only(summary(total), asked)):
-            mine = np.searchsorted(known[heads] >> _PAIR, own[_heads(own)] >> _PAIR)
-            out.append([own_counts, *(fact[mine] for fact in facts), sums])
-        return out
-
-    return judge
-
-
-def _score(folds: int, words: Discounts, pairs: Discounts):
+def _score(folds: int, levels: list[Discounts]):
     def task(unit: Unit, told: list[Arrays]) -> pa.Table:
-        tokens = _tokens(unit, folds)
-        asked = _pairs(tokens, told[0])
-        counts, total, *low, shared, _ = told[1]
-        heads = _heads(asked.keys)
-        head = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(asked.keys))))
-        freed = sum(n * r * (1 - pairs.kept[r]) for r, n in enumerate(low, 1))
-        seen, rest = shares(pairs.keep(counts), total[head], freed[head])
-        alone = word_shares(asked.counts, words)
-        backed_off = np.where(total[head] > 0, rest / np.maximum(1 - shared[head], 1e-12), 1) * alone
-        chance = np.log10(np.where(counts > 0, seen, backed_off))
-        base = np.log10((asked.counts + 0.1) / (words.total + 0.1 * (words.types + 1)))
+        tokens, words = _tokens(unit, folds), levels[0]
+        counts = told[0][0][_grams(tokens, 1).which]
+        base = np.log10((counts + 0.1) / (words.total + 0.1 * (words.types + 1)))
         owner = np.repeat(np.arange(len(unit.ids)), np.diff(tokens.first))
-        by_text = lambda x: np.bincount(owner, x[asked.which], len(unit.ids))
+        by_text = lambda x: np.bincount(owner, x, len(unit.ids))
         return pa.table({
             "id": unit.ids,
             "held_out": held_out(unit.ids, folds),
             "n_tokens": np.diff(tokens.first),
-            "n_known": by_text(asked.counts > 0).astype(np.int64),
+            "n_known": by_text(counts > 0).astype(np.int64),
             "train_tokens": np.full(len(unit.ids), words.total),
             "base_score": by_text(base),
-            "score": by_text(chance),
+            "score": by_text(np.log10(_chances(tokens, told, levels))),
         })
 
     return task
@@ -239,9 +236,11 @@ def score(docs: DataFrame, folds: int = 10, id_col: str = "doc_id", text_col: st
     work = Workspace(docs.sparkSession, "backoff-lm")
     packed = units(docs, work, id_col, text_col)
     parts = ranges(packed)
-    word_counts = ask(packed, [], parts, _words(folds), _count_words(parts), work, "words")
-    words = discounts(_summaries(word_counts))
-    pair_counts = ask(packed, [word_counts], parts, _word_pairs(folds), _count_pairs(words), work, "pairs")
-    pairs = discounts(_summaries(pair_counts))
+    told, levels = [], []
+    for size in range(1, ORDER + 1):
+        told.append(ask(packed, [], parts, _runs(folds, size), _count, work, f"runs-{size}"))
+        levels.append(discounts(_summaries(told[-1])))
+        if size > 1:
+            told.append(ask(packed, told, parts, _successors(folds, levels), _back_off, work, f"contexts-{size}"))
     schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return visit(packed, [word_counts, pair_counts], _score(folds, words, pairs), schema).withColumnRenamed("id", id_col)
+    return visit(packed, told, _score(folds, levels), schema).withColumnRenamed("id", id_col)
