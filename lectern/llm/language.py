@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,8 @@ from lectern.llm.words import Texts, blocks
 UNITS = 8
 #: Bytes that the recurrences run over before they start afresh.
 SPAN = 96
-#: Texts that the network is trained on, at most, and spans taken from each.
-SAMPLE, SPANS_EACH = 4_000, 4
+#: Texts of each language that the network is trained on, at most, and spans taken from each.
+SAMPLE, SPANS_EACH = 2_500, 4
 NO_LANGUAGE = "und"
 
 
@@ -167,14 +167,19 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame, lang_col: str = "lang", sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text") -> Network:
-    """Train on spans of at most ``sample`` texts with a language, those whose ids have the lowest hash.
+    """Train on spans of at most ``sample`` texts of each language, those whose ids have the lowest hash.
 
-    Languages without a text in the sample aren't learned. Null languages and
-    ids are left out.
+    So a rare language is learned as well as a common one. Null languages and
+    ids are left out. The spans come to the driver, about 400 bytes for a text.
     """
     named = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{lang_col}`").cast("string").alias("lang"), F.col(f"`{text_col}`").alias("text")).where("id IS NOT NULL AND lang IS NOT NULL")
-    chosen = named.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
-    got = named.join(F.broadcast(chosen), "id").select("lang", "text").mapInArrow(_sampled, "lang string, span binary").toArrow()
+    # Hashes are spread evenly, so few ids beyond twice the sample need to be ranked.
+    sizes = named.groupBy("lang").agg(F.approx_count_distinct("id").alias("ids"))
+    place = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    low = named.select("id", "lang").join(F.broadcast(sizes), "lang").where(place * F.col("ids") <= 2 * sample + 100).select("id", "lang").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    chosen = low.withColumn("rank", rank).where(F.col("rank") <= sample).drop("rank")
+    got = named.join(F.broadcast(chosen), ["id", "lang"]).select("lang", "text").mapInArrow(_sampled, "lang string, span binary").toArrow()
     langs = np.array(got.column("lang").to_pylist(), object)
     languages = sorted(set(langs))
     spans = np.frombuffer(b"".join(got.column("span").to_pylist()), np.uint8).reshape(-1, SPAN)
