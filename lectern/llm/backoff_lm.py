@@ -1,11 +1,11 @@
-"""A Katz backoff language model of word pairs, counted over all texts it may learn from.
-
-Pairs that were seen get their count, less a Good-Turing discount for low ones.
-What the discounts free is shared among the words not seen after that word, in
-proportion to their own probability, so that each word's successors sum to one.
-Counts stay in tables cut by ranges of hashes of whole words and pairs, so that
-a frequent word's pairs are spread over all ranges. What is known of a word's
-successors are sums, which the units of documents add up in an exchange of their own.
+"""A Katz backoff language model of runs of words, counted over all texts it may learn from.
+
+Runs that were seen get their count, less a Good-Turing discount for low ones.
+What the discounts free is shared among the words not seen after that context,
+in proportion to their probability after a context shorter by a word, so that
+each context's successors sum to one. Counts stay in tables cut by ranges of
+hashes of whole runs, so that those that begin with a frequent word are spread
+over all ranges. What is known of a context's successors are sums, which the units of documents add up in an exchange of their own.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from lectern.llm.words import SPACED_LOWER, mix, scan_words
 
 #: Counts up to this one are discounted.
 LOW = 5
-#: Tokens in the longest run that is counted.
-ORDER = 2
 #: The token that ends every text, beside the hashes of words.
 _END = np.uint64(0x9D5C3B1F77A24E61)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -223,9 +221,10 @@ def _summaries(answers: DataFrame) -> np.ndarray:
     return np.array(total, np.int64)
 
 
-def score(docs: DataFrame, folds: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, folds: int = 10, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row the log10 probability of its text, by the model and by single words.
 
+    The model counts runs of up to ``order`` tokens, so it looks at one less before each.
     Tokens are runs of anything but ASCII white space, A-Z lower-cased, and one
     end for each text. The model learns from the texts whose id has a CRC-32 not
     divisible by ``folds``. ``base_score`` adds 0.1 to the count of each word.
@@ -233,11 +232,13 @@ def score(docs: DataFrame, folds: int = 10, id_col: str = "doc_id", text_col: st
     Null texts are empty; null ids are learned from; repeated rows count each.
     Other columns are ignored; an empty table gives no rows.
     """
+    if order < 1:
+        raise ValueError("order must be at least 1")
     work = Workspace(docs.sparkSession, "backoff-lm")
     packed = units(docs, work, id_col, text_col)
     parts = ranges(packed)
     told, levels = [], []
-    for size in range(1, ORDER + 1):
+    for size in range(1, order + 1):
         told.append(ask(packed, [], parts, _runs(folds, size), _count, work, f"runs-{size}"))
         levels.append(discounts(_summaries(told[-1])))
         if size > 1:
