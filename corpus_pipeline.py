@@ -1,4 +1,4 @@
-"""From raw documents to token ids: filter, remove copies and leaks, encode.
+"""From raw documents to token ids: filter, remove copies and leaks, encode and decode.
 
 Every stage takes the documents that the one before it kept, and writes its own.
 """
@@ -57,9 +57,13 @@ def unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, packed as little-endian 32-bit numbers, and how many there are."""
-    ids = byte_bpe.encode(docs, byte_bpe.read_ranks(default_ranks()), keep=("doc_id", "lang", "source"))
-    return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """Each document's token ids, packed as little-endian 32-bit numbers, and how many there are.
+
+    ``decoded_sha256`` is the digest of the bytes that the ids decode to.
+    """
+    ranks = byte_bpe.read_ranks(default_ranks())
+    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks, keep=("doc_id", "lang", "source")), ranks)
+    return coded.withColumns({"n_tokens": (F.octet_length("ids") / 4).cast("long"), "decoded_sha256": F.sha2("decoded", 256)}).drop("decoded")
 
 
 STAGES = [
