@@ -17,7 +17,10 @@ SHINGLE, MAX_BITS = 4, 4
 
 
 def well_made(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model, trained on the labelled ones, doesn't reject."""
+    """Documents that the quality model, trained on the labelled ones, doesn't reject.
+
+    If no document has a label, there is nothing to learn from and all are kept.
+    """
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality.score(docs, model, score_col="quality score").where("`quality score` >= 0.5").drop("quality score")
 

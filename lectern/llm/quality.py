@@ -83,12 +83,12 @@ def margins(x: Features, m: Machine) -> np.ndarray:
 
 
 def fit(x: Features, labels: np.ndarray, steps: int = 600, batch: int = 256, rate: float = 0.01, decay: float = 1e-4, seed: int = 6) -> Machine:
-    """Fit by Adam on the logistic loss."""
+    """Fit by Adam on the logistic loss; without labels all weights are zero."""
     rng = np.random.default_rng(seed)
     start = lambda n: np.concatenate([np.zeros((n, 1)), rng.normal(0, 0.05, (n, FACTORS))], axis=1).astype(np.float32)
     m = Machine(np.zeros(1, np.float32), start(BUCKETS), start(x.statistics.shape[1]))
     if not len(labels):
-        return m
+        return Machine(*map(np.zeros_like, m))
     mean, spread = [[np.zeros_like(p) for p in m] for _ in range(2)]
     for step in range(1, steps + 1):
         at = rng.integers(0, len(labels), batch)
@@ -128,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample
     """Fit a model on at most ``sample`` labelled texts, chosen by a hash of their ids.
 
     Labels other than 0 and 1, and ids without a text, are left out. Without
-    any labelled text, every score is about 0.5. The features of the sample
+    any labelled text, every score is exactly 0.5. The features of the sample
     come to the driver; their size is bounded by ``sample`` times ``BUCKETS``.
     """
     texts = labelled(docs, labels, label_col, sample, id_col, text_col)

@@ -16,3 +16,10 @@ def docs(spark):
 def test_token_ids_decode_to_the_text(spark):
     got = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encoded(spark, docs(spark), "").collect()}
     assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in TEXTS}
+
+
+def test_all_documents_stay_without_labels(spark, scratch):
+    table = spark.createDataFrame([(i, f"{i} word{i} " * (i % 9)) for i in range(200)], "doc_id long, text string")
+    for name, labels in {"none": [], "others": [(900, 0), (901, 1)]}.items():
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/{name}/labels.parquet")
+        assert corpus_pipeline.well_made(spark, table, f"{scratch}/{name}").count() == 200
