@@ -170,7 +170,7 @@ def train(docs: DataFrame, lang_col: str = "lang", sample: int = SAMPLE, id_col:
     """Train on spans of at most ``sample`` texts of each language, those whose ids have the lowest hash.
 
     So a rare language is learned as well as a common one. Null languages and
-    ids are left out. The spans come to the driver, about 400 bytes for a text.
+    ids are left out; of rows with equal ids and languages one counts. The spans come to the driver, about 400 bytes for a text.
     """
     named = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{lang_col}`").cast("string").alias("lang"), F.col(f"`{text_col}`").alias("text")).where("id IS NOT NULL AND lang IS NOT NULL")
     # Hashes are spread evenly, so few ids beyond twice the sample need to be ranked.
@@ -179,7 +179,8 @@ def train(docs: DataFrame, lang_col: str = "lang", sample: int = SAMPLE, id_col:
     low = named.select("id", "lang").join(F.broadcast(sizes), "lang").where(place * F.col("ids") <= 2 * sample + 100).select("id", "lang").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     chosen = low.withColumn("rank", rank).where(F.col("rank") <= sample).drop("rank")
-    got = named.join(F.broadcast(chosen), ["id", "lang"]).select("lang", "text").mapInArrow(_sampled, "lang string, span binary").toArrow()
+    texts = named.join(F.broadcast(chosen), ["id", "lang"]).groupBy("id", "lang").agg(F.min("text").alias("text"))
+    got = texts.select("lang", "text").mapInArrow(_sampled, "lang string, span binary").toArrow()
     langs = np.array(got.column("lang").to_pylist(), object)
     languages = sorted(set(langs))
     spans = np.frombuffer(b"".join(got.column("span").to_pylist()), np.uint8).reshape(-1, SPAN)

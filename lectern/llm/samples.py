@@ -14,7 +14,8 @@ def remainder(id_col: str, divisor: int) -> Column:
 def labelled(docs: DataFrame, labels: DataFrame, label_col: str, most: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``label`` (0 or 1) and ``text`` of at most ``most`` labelled ids, those with the lowest hash.
 
-    An id with both labels is left out; repeated equal labels count once.
+    An id with both labels is left out; repeated equal labels count once. Of
+    several texts with one id, only the least is taken.
     """
     label = F.col(f"`{label_col}`").cast("int")
     known = (
@@ -26,4 +27,5 @@ def labelled(docs: DataFrame, labels: DataFrame, label_col: str, most: int, id_c
     )
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(most).select("id", "label")
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    return texts.join(F.broadcast(chosen), "id").select("label", "text")
+    one = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    return one.select("label", "text")
