@@ -133,19 +133,19 @@ def score_sentiment(
     df: DataFrame,
     text_col: str,
     lexicon: DataFrame,
-    keys: Sequence[str] = (),
+    keys: Sequence[str],
     out: str = "sentiment",
     matched: str = "n_matched",
     max_inline_terms: int = MAX_INLINE_TERMS,
 ) -> DataFrame:
     """Add ``out`` (polarity in [-1, 1]) and ``matched`` (contributing words) to ``df``.
 
-    ``keys`` must identify rows uniquely; they are only needed when the
-    lexicon is too large to inline and is joined instead.
+    ``keys`` must identify rows uniquely: a lexicon too large to inline is joined
+    by them. They are required at any size, so that a growing lexicon breaks no call.
     """
+    if not keys:
+        raise ValueError("pass the keys that identify rows")
     rows = _lexicon_rows(lexicon, max_inline_terms)
     if rows is not None:
         return _score_inline(df, text_col, rows, out, matched)
-    if not keys:
-        raise ValueError("a lexicon this large is joined; pass the keys that identify rows")
     return _score_joined(df, text_col, keys, lexicon, out, matched)

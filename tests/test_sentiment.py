@@ -47,13 +47,16 @@ def test_worked_examples(spark, max_inline):
 def test_contributions_are_clamped(spark):
     lex = lexicon(spark, [("great", "polar", 900), ("utterly", "intensifier", 1500), ("no", "negator", None)])
     df = texts(spark, ["utterly great", "no utterly great"])
-    got = {r.id: r.sentiment for r in sentiment.score_sentiment(df, "text", lex).collect()}
+    got = {r.id: r.sentiment for r in sentiment.score_sentiment(df, "text", lex, keys=("id",)).collect()}
     assert got == {0: 1.0, 1: pytest.approx(-0.675)}
 
 
-def test_large_lexicon_needs_keys(spark):
+@pytest.mark.parametrize("max_inline", [4096, 0])
+def test_every_lexicon_needs_keys(spark, max_inline):
+    with pytest.raises(TypeError):
+        sentiment.score_sentiment(texts(spark, ["good"]), "text", lexicon(spark), max_inline_terms=max_inline)
     with pytest.raises(ValueError):
-        sentiment.score_sentiment(texts(spark, ["good"]), "text", lexicon(spark), max_inline_terms=0)
+        sentiment.score_sentiment(texts(spark, ["good"]), "text", lexicon(spark), keys=(), max_inline_terms=max_inline)
 
 
 WORDS = ["good", "bad", "very", "not", "x", "isn't", "so"]
@@ -63,7 +66,7 @@ WORDS = ["good", "bad", "very", "not", "x", "isn't", "so"]
 @given(st.lists(st.lists(st.sampled_from(WORDS), max_size=8).map(" ".join), min_size=1, max_size=8))
 def test_paths_agree_and_stay_in_range(spark, values):
     df = texts(spark, values)
-    inline = {r.id: (r.sentiment, r.n_matched) for r in sentiment.score_sentiment(df, "text", lexicon(spark)).collect()}
+    inline = {r.id: (r.sentiment, r.n_matched) for r in sentiment.score_sentiment(df, "text", lexicon(spark), keys=("id",)).collect()}
     joined = {
         r.id: (r.sentiment, r.n_matched)
         for r in sentiment.score_sentiment(df, "text", lexicon(spark), keys=("id",), max_inline_terms=0).collect()
