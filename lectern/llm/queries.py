@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import backoff_lm, byte_bpe, decontaminate, exact_dedup, language, quality, repeats, secrets, simhash, toxicity
+from lectern.llm import backoff_lm, byte_bpe, collocations, decontaminate, exact_dedup, language, quality, repeats, secrets, simhash, small_world, toxicity
 from lectern.llm.samples import remainder
+from lectern.llm.storage import Workspace
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +102,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text's log10 probability; a tenth of the ids is held out of the counts."""
     return backoff_lm.score(_documents(spark, data_dir), folds=10)
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the phrases of two to five words that meet more often than chance explains."""
+    return collocations.collocations(_documents(spark, data_dir), size=5, least=100, best=2000)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each twentieth embedding: the 20 others with the largest inner product."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    graphs = small_world.index(vectors, Workspace(spark, "nearest-vectors"), most=20)
+    return small_world.nearest(graphs, vectors.where("vec_id % 20 = 0"), k=20)

@@ -43,6 +43,9 @@ def byte_map(delimiters: bytes, lower: bool) -> np.ndarray:
     if lower:
         table[65:91] += 32
     table[np.frombuffer(delimiters, np.uint8)] = 0
+    if 0 not in delimiters:
+        # A NUL is part of a word, and takes the value that a delimiter leaves free.
+        table[0] = delimiters[0]
     return table
 
 
