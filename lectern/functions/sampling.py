@@ -19,6 +19,11 @@ def sample_hash(key: Column, seed: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
+def keyed_fold(key: Column, folds: int, seed: int) -> Column:
+    """Number of the fold, from 0, that a row with this key belongs to on every run."""
+    return (sample_hash(key, seed) % folds).cast("int")
+
+
 def in_sample(key: Column, fraction: float, seed: int) -> Column:
     """True when the keyed hash is below ``fraction * 2^32``; always true at 1 or more."""
     if fraction >= 1:

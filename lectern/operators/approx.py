@@ -1,8 +1,8 @@
 """Approximate aggregates for data too large to count exactly.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles are built into
-Spark, merge map-side, and keep a bounded sketch per group, so a group that
-holds a third of all rows costs no more memory than a small one.
+HyperLogLog++ distinct counts, Greenwald-Khanna quantiles and frequent-items
+sketches are built into Spark, merge map-side, and keep bounded state per group,
+so a group that holds a third of all rows costs no more memory than a small one.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import top_k
-
 
 def approx_distinct_per_group(
     df: DataFrame, group: Sequence[str], value: str, rsd: float = 0.01, count_col: str = "words"
@@ -39,7 +37,12 @@ def approx_quantiles_per_group(
     return agg.select(*group, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)], count_col)
 
 
-def frequent_items(counts: DataFrame, item: str, count: str, k: int = 20, out: str = "est_count") -> DataFrame:
-    """The ``k`` most frequent items of a per-item count table, ties by item."""
-    ranked = top_k(counts, [F.col(count).desc(), F.col(item).asc()], k, rank_col=None)
-    return ranked.select(item, F.col(count).alias(out))
+def frequent_items(df: DataFrame, item: str, k: int = 20, tracked: int = 10_000, out: str = "est_count") -> DataFrame:
+    """The ``k`` most frequent values of ``item`` with their estimated counts.
+
+    Every task keeps a frequent-items sketch of at most ``tracked`` values, and
+    only sketches travel. Counts are off by about 3.5 / ``tracked`` of all rows
+    at most, however many different values there are.
+    """
+    top = df.agg(F.expr(f"approx_top_k(`{item}`, {k}, {tracked})").alias("__top")).select(F.explode("__top").alias("__t"))
+    return top.select(F.col("__t.item").alias(item), F.col("__t.count").alias(out))

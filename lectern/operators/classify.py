@@ -14,6 +14,8 @@ only the second part, so they are scored without any label column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,7 +24,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StopWor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import latest_version, mark_complete, new_version_name
+from ..functions.sampling import keyed_fold
+from ..sources.tables import latest_version, mark_complete, marked_version, new_version_name
 
 NUM_FEATURES = 10000
 MAX_ITER = 20
@@ -77,18 +80,18 @@ class Classifier:
     labels: StringIndexerModel
     model: PipelineModel
 
-    def save(self, spark: SparkSession, root: str) -> str:
-        """Save as a new version under ``root``; earlier versions stay untouched."""
+    def save(self, spark: SparkSession, root: str, *marks: str) -> str:
+        """Save as a new version under ``root``, with ``marks`` to find it by; earlier versions stay untouched."""
         path = f"{root.rstrip('/')}/{new_version_name()}"
         self.labels.write().save(f"{path}/labels")
         self.model.write().save(f"{path}/model")
-        mark_complete(spark, path)
+        mark_complete(spark, path, *marks)
         return path
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str) -> "Classifier":
-        """Load the newest complete version saved under ``root``."""
-        path = latest_version(spark, root)
+    def load(cls, spark: SparkSession, root: str, mark: str | None = None) -> "Classifier":
+        """Load the newest complete version saved under ``root``, or the newest with ``mark``."""
+        path = marked_version(spark, root, mark) if mark else latest_version(spark, root)
         if path is None:
             raise FileNotFoundError(f"no saved classifier under {root}")
         return cls(StringIndexerModel.load(f"{path}/labels"), PipelineModel.load(f"{path}/model"))
@@ -124,6 +127,71 @@ def train_classifier(
     return Classifier(labels, pipeline.fit(indexed))
 
 
+def training_mark(train: DataFrame, columns: Sequence[str] = ("message", "label")) -> str:
+    """A name that changes with the training rows, whatever their order: their number and the sum of their hashes."""
+    rows = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+    return f"trained-on-{rows[0]}-{rows[1] or 0}"
+
+
+def cross_validate(
+    train: DataFrame,
+    penalties: Sequence[float],
+    folds: int = 5,
+    seed: int = 42,
+    key: str = "message_id",
+    text_col: str = "message",
+    label_col: str = "label",
+    num_features: int = NUM_FEATURES,
+    max_iter: int = 100,
+    parallelism: int = 4,
+) -> dict[float, float]:
+    """For each L2 penalty: the share of training rows predicted correctly by a model that has not seen them.
+
+    A row's fold follows from its key, so every penalty is judged on the same
+    folds on every run. Text is tokenised and hashed once for all fits.
+    """
+    hashed = index_labels(train, label_col).transform(train)
+    for step in (tokenizer(text_col), stop_word_remover(), hasher(num_features=num_features)):
+        hashed = step.transform(hashed)
+    rows = hashed.select(keyed_fold(F.col(key), folds, seed).alias("fold"), "label_index", "features").persist()
+
+    def hits(task: tuple[float, int]) -> int:
+        penalty, fold = task
+        lr = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=max_iter, regParam=penalty)
+        model = lr.fit(rows.filter(F.col("fold") != fold))
+        right = F.col("prediction") == F.col("label_index")
+        return model.transform(rows.filter(F.col("fold") == fold)).filter(right).count()
+
+    try:
+        total = rows.count()
+        tasks = [(penalty, fold) for penalty in penalties for fold in range(folds)]
+        with ThreadPoolExecutor(parallelism) as pool:
+            found = list(pool.map(hits, tasks))
+    finally:
+        rows.unpersist()
+    return {p: sum(n for (q, _), n in zip(tasks, found) if q == p) / total for p in penalties}
+
+
+def label_report(predictions: DataFrame, label_col: str = "label", predicted_col: str = "predicted_label") -> DataFrame:
+    """Per label: ``actual``, ``predicted`` and ``correct`` rows, and ``precision``, ``recall`` and ``f1``.
+
+    Predictions are counted by pair of labels in one pass; each pair then adds
+    to the row of its true and to that of its predicted label.
+    """
+    pairs = predictions.groupBy(F.col(label_col).alias("t"), F.col(predicted_col).alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    zero = F.lit(0).cast("long")
+    true = F.struct(F.col("t").alias("label"), F.col("n").alias("actual"), zero.alias("predicted"), F.when(F.col("t") == F.col("p"), F.col("n")).otherwise(zero).alias("correct"))
+    guess = F.struct(F.col("p").alias("label"), zero.alias("actual"), F.col("n").alias("predicted"), zero.alias("correct"))
+    sums = pairs.select(F.inline(F.array(true, guess))).groupBy("label").agg(*(F.sum(c).alias(c) for c in ("actual", "predicted", "correct")))
+    share = lambda part, whole: F.when(whole > 0, part / whole)
+    return sums.select(
+        "*",
+        share(F.col("correct"), F.col("predicted")).alias("precision"),
+        share(F.col("correct"), F.col("actual")).alias("recall"),
+        (2 * F.col("correct") / (F.col("actual") + F.col("predicted"))).alias("f1"),
+    )
+
+
 def accuracy(predictions: DataFrame, label_col: str = "label", predicted_col: str = "predicted_label") -> DataFrame:
     """One row: share of rows predicted correctly and that share as a percentage, two decimals."""
     hit = (F.col(predicted_col) == F.col(label_col)).cast("long")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, entities, sentences, sentiment, words
+from ..operators import approx, entities, sentences, sentiment, word_index, words
 from ..session import dataset_path
 from ..sources.tables import publish, read_table, spark_read_version
 
@@ -62,6 +62,12 @@ def book_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_counts(_lines(spark, data_dir), "value")
 
 
+def book_word_index(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write ``(word, book_id, count, lines)``, where every word of the books occurs, and return it."""
+    root = out_root or dataset_path(spark, data_dir, "tables", "book_word_index")
+    return spark_read_version(spark, publish(word_index.word_index(_lines(spark, data_dir)), root))
+
+
 def book_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """``(rank, word, count)``: the ``k`` most frequent words, ties by word."""
     counts = book_word_counts(spark, data_dir)

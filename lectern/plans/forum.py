@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import period_label
-from ..operators import approx, comments, posts, reductions, sentiment, words
+from ..operators import approx, cohorts, comments, influence, posts, reductions, sentiment, words
 from ..session import dataset_path
 from ..sources.tables import latest_version, publish, read_table, spark_read_version
 
@@ -182,6 +182,21 @@ def monthly_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(cohort_year, cohort_month, months_since, authors, share)``: who still comments in later months."""
+    dated = live_comments(spark, data_dir).filter(F.col("year").isNotNull())
+    return cohorts.retention(comments.drop_deleted(dated, "author"), "author", count_col="authors")
+
+
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(author, replies_received, influence)`` in the network of who replies to whom."""
+    current = comments.drop_deleted(current_comments(spark, data_dir, ("comment_id", "parent_id", "author")), "author")
+    parents = current.select(F.col("comment_id").alias("parent_id"), F.col("author").alias("target"))
+    replies = current.select("parent_id", F.col("author").alias("source")).join(parents, "parent_id").where("source <> target")
+    spread = influence.influence(replies.select("source", "target", F.lit(1).alias("weight")))
+    return spread.select(F.col("member").alias("author"), F.col("received").alias("replies_received"), "influence")
+
+
 def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(comment_id, post_id, depth, root_id)`` of every current comment."""
     from ..operators.threads import thread_depth as depth_of
@@ -190,8 +205,9 @@ def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_comment_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """``(word, est_count)`` of the ``k`` most frequent words in live comments."""
-    return approx.frequent_items(comment_word_counts(spark, data_dir), "word", "count", k)
+    """``(word, est_count)`` of the ``k`` most frequent words in live comments, from a sketch of bounded size."""
+    tokens = live_comments(spark, data_dir).select(F.explode(words.words(F.col("body"))).alias("word"))
+    return approx.frequent_items(tokens, "word", k)
 
 
 def approx_monthly_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Training uses the rows with split 'train' only; held-out rows are those with
 split 'test'. The fitted classifier is saved under ``model_dir`` (default: the
-session's work folder, one folder per data folder) and loaded to score new
-messages without retraining.
+session's work folder, one folder per data folder). Jobs that judge it use a
+saved one only if it was trained on the very rows that the table holds now;
+``spam_score_new_messages`` always uses the newest and never retrains.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..operators import classify
 from ..session import dataset_path
-from ..sources.tables import latest_version, read_table
+from ..sources.tables import latest_version, marked_version, read_table
 
 REQUIRED = ("message", "label")
 
@@ -57,8 +58,8 @@ def message_hashed_term_counts(
 ) -> DataFrame:
     """``(message_id, slot, count)``: term counts per message in the hashed slots.
 
-    ``HashingTF`` builds the sparse vectors in the JVM; their index and value
-    arrays are read back through the vector type's own JSON form.
+    ``HashingTF`` builds the sparse vectors in the JVM, where their index and
+    value arrays are read back too.
     """
     terms = message_tokens_no_stop_words(spark, data_dir).withColumnRenamed("tokens", "terms")
     hashed = classify.hasher(num_features=num_features).transform(terms)
@@ -67,10 +68,6 @@ def message_hashed_term_counts(
     )
 
 
-def _train(spark: SparkSession, data_dir: str) -> classify.Classifier:
-    return classify.train_classifier(_split(spark, data_dir, "train"))
-
-
 def spam_classifier_coefficients(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """``(class_index, slot, coefficient, intercept)`` of the fitted regression's non-zero weights."""
     schema = StructType([
@@ -92,7 +89,7 @@ def spam_classifier_train_evaluate(spark: SparkSession, data_dir: str, model_dir
     """Train on 'train', save the model, and report ``(train_rows, test_rows, accuracy, majority_rate)``."""
     train = _split(spark, data_dir, "train").persist()
     model = classify.train_classifier(train)
-    model.save(spark, model_dir or default_model_dir(spark, data_dir))
+    model.save(spark, model_dir or default_model_dir(spark, data_dir), classify.training_mark(train))
     test = _split(spark, data_dir, "test")
     predictions = _predictions(model, test)
     hit = (F.col("predicted_label") == F.col("label")).cast("long")
@@ -116,17 +113,48 @@ def spam_accuracy(spark: SparkSession, data_dir: str, model_dir: str | None = No
     return classify.accuracy(spam_predictions(spark, data_dir, model_dir))
 
 
+def spam_label_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """``(label, actual, predicted, correct, precision, recall, f1)`` over the test messages."""
+    return classify.label_report(spam_predictions(spark, data_dir, model_dir))
+
+
+def spam_classifier_tune(
+    spark: SparkSession, data_dir: str, penalties: tuple[float, ...] = (0.01, 0.1, 1.0), model_dir: str | None = None
+) -> DataFrame:
+    """Choose the penalty by cross-validation, refit with it on all training rows, and save the model.
+
+    ``(penalty, cv_accuracy, chosen, test_accuracy)``, one row per penalty; equal
+    accuracies go to the larger penalty. Test rows are only scored by the final
+    model, which is kept apart from that of ``spam_classifier_train_evaluate``.
+    """
+    train = _split(spark, data_dir, "train")
+    judged = classify.cross_validate(train, penalties)
+    best = max(penalties, key=lambda p: (judged[p], p))
+    model = classify.train_classifier(train, reg_param=best, max_iter=100)
+    model.save(spark, model_dir or dataset_path(spark, data_dir, "models", "spam_classifier_tuned"), classify.training_mark(train))
+    tested = classify.accuracy(model.predict(_split(spark, data_dir, "test"))).first()["accuracy"]
+    rows = [(p, judged[p], p == best, tested if p == best else None) for p in penalties]
+    return spark.createDataFrame(rows, "penalty double, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 def saved_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> classify.Classifier:
-    """Load the saved classifier, training and saving it first if none exists yet."""
+    """The classifier trained on the present training rows: a saved one, else a new one, which is saved."""
     path = model_dir or default_model_dir(spark, data_dir)
-    if latest_version(spark, path) is None:
-        _train(spark, data_dir).save(spark, path)
-    return classify.Classifier.load(spark, path)
+    train = _split(spark, data_dir, "train")
+    mark = classify.training_mark(train)
+    if marked_version(spark, path, mark) is None:
+        classify.train_classifier(train).save(spark, path, mark)
+    return classify.Classifier.load(spark, path, mark)
 
 
 def spam_score_new_messages(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """``(message_id, predicted_label)`` for every message with text, by the saved model."""
-    model = saved_classifier(spark, data_dir, model_dir)
+    """``(message_id, predicted_label)`` for every message with text, by the newest saved model.
+
+    Only if none was ever saved, one is trained first.
+    """
+    path = model_dir or default_model_dir(spark, data_dir)
+    saved = latest_version(spark, path) is not None
+    model = classify.Classifier.load(spark, path) if saved else saved_classifier(spark, data_dir, path)
     incoming = read_table(spark, data_dir, "messages").filter(F.col("message").isNotNull())
     return model.predict(incoming.select("message_id", "message")).select("message_id", "predicted_label")
 

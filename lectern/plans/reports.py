@@ -32,6 +32,11 @@ def json_events_load(spark: SparkSession, data_dir: str, out_root: str | None =
     return json_events.events(parsed).select("file_id", "event_id", "kind", "user", "tags", "ts", "value", "note")
 
 
+def json_tag_activity(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Per tag and month: events, distinct users and mean value; invalid files go to the quarantine."""
+    return json_events.tag_activity(json_events_load(spark, data_dir, out_root))
+
+
 def json_first_events(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """``(file_id, event_id, kind, ts)`` of the ``k`` first events by file and event id."""
     parsed = json_events.parse_documents(read_table(spark, data_dir, "json_docs"))

@@ -16,5 +16,12 @@ live AS (
          THEN TRY_CAST(trim(created_utc) AS BIGINT) END AS e FROM current_comments)
     WHERE body IS NOT NULL AND body <> '[deleted]'
 ),
-counts AS (SELECT word, count(*) AS count FROM (SELECT unnest(regexp_extract_all(lower(body), '[a-z0-9_]+')) AS word FROM live) GROUP BY word)
-SELECT word, count AS est_count FROM counts ORDER BY count DESC, word LIMIT 20
+seen AS (
+    SELECT DISTINCT author, year * 12 + month - 1 AS m FROM live
+    WHERE author IS NOT NULL AND author <> '[deleted]' AND year IS NOT NULL
+),
+cohorts AS (SELECT author, min(m) AS c FROM seen GROUP BY author),
+sizes AS (SELECT c, count(*) AS size FROM cohorts GROUP BY c)
+SELECT CAST(c // 12 AS INTEGER) AS cohort_year, CAST(c % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(m - c AS INTEGER) AS months_since, count(*) AS authors, count(*) / any_value(size) AS share
+FROM seen JOIN cohorts USING (author) JOIN sizes USING (c) GROUP BY c, m

@@ -143,10 +143,19 @@ def from_values(spark: SparkSession, rows: Iterable, schema: StructType | str) -
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate tables column by column in order, keeping duplicates; column counts must agree."""
+    """Concatenate tables by column position, keeping duplicates; the first table names the columns.
+
+    Tables are joined in pairs, then the results in pairs, and so on. The plan
+    of thousands of shards is so only about ten levels deep; Spark then runs it
+    as one flat union. Fails if the tables differ in their number of columns.
+    """
     if not frames:
         raise ValueError("nothing to concatenate")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.union(df)
-    return out
+    widths = {len(df.columns) for df in frames}
+    if len(widths) > 1:
+        raise ValueError(f"tables to concatenate have {', '.join(map(str, sorted(widths)))} columns")
+    level = list(frames)
+    while len(level) > 1:
+        pairs = [a.union(b) for a, b in zip(level[::2], level[1::2])]
+        level = pairs + level[2 * len(pairs) :]
+    return level[0]

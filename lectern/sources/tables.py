@@ -15,6 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas
+from ..session import work_path
+
+#: Paths whose columns were checked, by session.
+_CHECKED: set[tuple[str, str]] = set()
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,15 +29,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema.
 
     Fails naming the declared columns that the files lack; a declared schema
-    alone would read them as NULL.
+    alone would read them as NULL. A path is checked once per session.
     """
     path = table_path(data_dir, name)
     schema = schemas.TABLES.get(name)
     if schema is None:
         return spark.read.parquet(path)
-    missing = sorted(set(schema.fieldNames()) - set(spark.read.parquet(path).columns))
-    if missing:
-        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    known = (spark.sparkContext.applicationId, path)
+    if known not in _CHECKED:
+        missing = sorted(set(schema.fieldNames()) - set(spark.read.parquet(path).columns))
+        if missing:
+            raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+        _CHECKED.add(known)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -73,6 +80,17 @@ def publish(
     return path
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the session's work folder and read back.
+
+    This cuts the lineage, keeps generated ids the same for every reader, and
+    lets Spark plan what follows by the table's measured size.
+    """
+    path = work_path(df.sparkSession, "staged", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """Names of the complete versions under ``root``, oldest first."""
     fs, jroot = _fs(spark, root)
@@ -119,7 +137,17 @@ def spark_read_version(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return spark.read.format(fmt).load(path)
 
 
-def mark_complete(spark: SparkSession, path: str) -> None:
-    """Mark a version folder written by several writers as complete."""
-    fs, jpath = _fs(spark, path)
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"), False).close()
+def marked_version(spark: SparkSession, root: str, mark: str) -> str | None:
+    """Path of the newest complete version under ``root`` that holds a file named ``mark``."""
+    for name in reversed(complete_versions(spark, root)):
+        fs, path = _fs(spark, f"{root.rstrip('/')}/{name}/{mark}")
+        if fs.exists(path):
+            return path.getParent().toString()
+    return None
+
+
+def mark_complete(spark: SparkSession, path: str, *marks: str) -> None:
+    """Mark a version folder written by several writers as complete, after adding empty files named ``marks``."""
+    for mark in (*marks, "_SUCCESS"):
+        fs, jpath = _fs(spark, f"{path}/{mark}")
+        fs.create(jpath, False).close()
