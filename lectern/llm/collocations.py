@@ -6,11 +6,11 @@ counted. A ROLLUP over their columns then sums them by ever shorter prefixes,
 and as each occurrence of a phrase begins exactly one window, that gives the
 counts of all phrases of all lengths.
 
-Most windows of a large corpus are unique. So a first pass counts the hashes of
-single words and of pairs, and the second also ends a window where a word or
-pair is too rare to stand in any phrase asked for. The hashes that are common
-enough travel as a bitmap of fixed size. Where two share a bit, a window is
-only cut later than it could be, so no count changes.
+Most windows of a large corpus are unique. So two passes first count hashes: of
+pairs, then of longer runs whose pairs are all common. The last pass ends a
+window where it gets too rare to hold a phrase asked for. The hashes
+that are common enough travel as a bitmap of fixed size. Where two share a bit, a
+window is only cut later than it could be, so no count changes.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 MAP_BITS, PAGE_BYTES = 27, 4096
 #: Bytes of text whose windows are counted together before they leave a task's Python side.
 UNIT_BYTES = 1 << 22
+#: Distinct windows a task adds up before it passes them on.
+HELD = 1 << 19
 #: Copies of the counts of single words, so that phrases with a very frequent word spread over tasks.
 SPREAD = 16
 
@@ -50,16 +52,38 @@ def _language_keys(lang: pa.Array) -> np.ndarray:
 
 
 class _Words:
-    """Words of a block of texts, hashes of each and of each with the next, and which of them have a next one."""
+    """Words of a block of texts, and hashes of the runs that begin at each of them."""
 
     def __init__(self, lang: pa.Array, texts: Texts):
         words = scan_words(texts, _TABLE)
-        self.texts, self.starts, self.ends = texts, words.starts, words.ends
+        self.texts, self.starts, self.ends, self.hashes = texts, words.starts, words.ends, words.hashes
         self.owner = np.repeat(np.arange(len(lang)), np.diff(words.first))
+        self.languages = _language_keys(lang)
         piece = np.searchsorted(np.flatnonzero(_ENDS[texts.data]), words.starts)
         self.follows = (piece[1:] == piece[:-1]) & (self.owner[1:] == self.owner[:-1])
-        self.single = mix(words.hashes ^ _language_keys(lang)[self.owner])
-        self.pair = mix(self.single[:-1] * _STEP + words.hashes[1:])
+
+    def runs(self, size: int, bitmap: np.ndarray | None = None, extend: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """First words and hashes of all runs of 1, 2 and up to ``size`` words.
+
+        With a bitmap only common runs are given of those with two words or more,
+        and only they go on to longer ones; with ``extend`` these are runs whose
+        pairs are common.
+        """
+        at, keys = np.arange(len(self.starts)), mix(self.hashes ^ self.languages[self.owner])
+        follows = self.follows
+        if extend:
+            pairs = mix(keys[:-1] * _STEP + self.hashes[1:])
+            follows = follows & _has(bitmap, pairs)
+        for length in range(1, size + 1):
+            if length > 1:
+                on = at + length - 2 < len(follows)
+                on[on] = follows[at[on] + length - 2]
+                at = at[on]
+                keys = mix(keys[on] * _STEP + self.hashes[at + length - 1])
+                if bitmap is not None and not extend:
+                    common = _has(bitmap, keys)
+                    at, keys = at[common], keys[common]
+            yield at, keys
 
     def strings(self) -> pa.Array:
         """The words as text, lower-cased."""
@@ -71,19 +95,24 @@ class _Words:
         return pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(bounds), pa.py_buffer(letters))
 
 
-def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in blocks(batches, "text", UNIT_BYTES):
-        words = _Words(rows.column("lang"), texts)
-        keys, counts = np.unique(np.concatenate([words.single, words.pair[words.follows]]), return_counts=True)
-        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+def _hash_counts(lengths: range, common=None):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in blocks(batches, "text", UNIT_BYTES):
+            runs = _Words(rows.column("lang"), texts).runs(lengths[-1], common and common.value, extend=common is not None)
+            keys = [keys for length, (_, keys) in enumerate(runs, 1) if length in lengths]
+            keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
+    return run
 
-def common_hashes(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap in which every word and pair that occurs ``least`` times has its bit set.
 
-    Its size is fixed, whatever the corpus. Spark builds it page by page.
+def common_hashes(texts: DataFrame, lengths: range, least: int, common=None) -> np.ndarray:
+    """A bitmap in which every run of these lengths that occurs ``least`` times has its bit set.
+
+    Its size is fixed, whatever the corpus. Spark builds it page by page. With
+    the bitmap of pairs, only runs made of common ones are counted.
     """
-    counted = texts.mapInArrow(_hash_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(_hash_counts(lengths, common), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     slot = F.shiftrightunsigned("key", 64 - MAP_BITS) + 1
     pages = (
         counted.where(F.col("n") >= least)
@@ -102,25 +131,32 @@ def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _window_counts(size: int, common):
-    names = [f"w{k}" for k in range(1, size + 1)]
+    names = ["lang", *(f"w{k}" for k in range(1, size + 1))]
+
+    def added_up(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([*((c, pa.string()) for c in names), ("n", pa.int64())])
+        held: list[pa.Table] = []
         for rows, texts in blocks(batches, "text", UNIT_BYTES):
             words = _Words(rows.column("lang"), texts)
-            at = np.arange(len(words.starts))
-            if not len(at):
-                continue
-            strings = words.strings()
-            on, linked = _has(common.value, words.single), np.append(words.follows & _has(common.value, words.pair), False)
+            strings, total = words.strings(), len(words.starts)
             leads = []
-            for k in range(size):
-                leads.append(strings.take(pa.array(np.minimum(at + k, len(at) - 1), mask=~on)))
-                on = on & np.append(linked[k:], np.zeros(min(k, len(at)), bool))[: len(at)]
-            table = pa.table([rows.column("lang").take(pa.array(words.owner)), *leads], names=["lang", *names])
-            counted = table.group_by(["lang", *names], use_threads=False).aggregate([([], "count_all")])
-            yield from counted.rename_columns(["n" if c == "count_all" else c for c in counted.column_names]).select(["lang", *names, "n"]).cast(
-                pa.schema([(c, pa.string()) for c in ["lang", *names]] + [("n", pa.int64())])
-            ).combine_chunks().to_batches()
+            for k, (at, _) in enumerate(words.runs(size, common.value)):
+                place = np.zeros(total, np.int64)
+                place[at] = at + k
+                missing = np.ones(total, bool)
+                missing[at] = False
+                leads.append(strings.take(pa.array(place, mask=missing)))
+            columns = [rows.column("lang").take(pa.array(words.owner)), *leads, pa.array(np.ones(total, np.int64))]
+            held.append(added_up([pa.table(columns, names=[*names, "n"]).cast(schema)]))
+            if sum(t.num_rows for t in held) > HELD:
+                held = [added_up(held)]
+                if held[0].num_rows > HELD // 2:
+                    yield from held.pop().select(schema.names).to_batches()
+        if held:
+            yield from added_up(held).select(schema.names).to_batches()
 
     return run
 
@@ -131,7 +167,11 @@ def prefix_counts(texts: DataFrame, size: int, least: int) -> DataFrame:
     Phrases that occur less than ``least`` times are left out; an empty list of
     words holds the number of all words.
     """
-    common = texts.sparkSession.sparkContext.broadcast(common_hashes(texts, least))
+    send = texts.sparkSession.sparkContext.broadcast
+    bitmap = common_hashes(texts, range(2, 3), least)
+    if size > 2:
+        bitmap |= common_hashes(texts, range(3, size + 1), least, send(bitmap))
+    common = send(bitmap)
     names = [f"w{k}" for k in range(1, size + 1)]
     schema = ", ".join(f"{c} string" for c in ["lang", *names]) + ", n long"
     longest = texts.mapInArrow(_window_counts(size, common), schema).groupBy("lang", *names).agg(F.sum("n").alias("n"))
