@@ -66,13 +66,12 @@ def features(texts: Texts) -> Features:
 
 def _sums(x: Features, m: Machine) -> tuple[np.ndarray, np.ndarray]:
     """Per text: the weighted sum of all rows of the model, and the sum of their squares."""
-    rows = m.words[x.buckets] * x.weights[:, None]
-    edges = np.minimum(x.first[:-1], max(len(rows) - 1, 0))
+    # The row of zeros lets sums begin behind the last word, where texts without words stand.
+    rows = np.append(m.words[x.buckets] * x.weights[:, None], np.zeros((1, m.words.shape[1]), np.float32), axis=0)
     some = (np.diff(x.first) > 0)[:, None]
     total, squares = x.statistics @ m.statistics, (x.statistics**2) @ (m.statistics**2)
-    if len(rows):
-        total = total + np.add.reduceat(rows, edges) * some
-        squares = squares + np.add.reduceat(rows * rows, edges) * some
+    total = total + np.add.reduceat(rows, x.first[:-1]) * some
+    squares = squares + np.add.reduceat(rows * rows, x.first[:-1]) * some
     return total, squares
 
 

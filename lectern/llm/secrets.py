@@ -77,8 +77,12 @@ def linked(parts: DataFrame) -> DataFrame:
     An identifier needs a secret, a secret an identifier or an endpoint, and an
     endpoint both. A weak part that overlaps a strong one is not reported.
     """
-    order = Window.partitionBy("row").orderBy("start", "end", "kind")
-    earlier, later = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    # Both windows grow from their first row, which costs one step a row. One that
+    # reached to the last row would be summed anew for each.
+    place = ["start", "end", "kind"]
+    earlier, later = (
+        Window.partitionBy("row").orderBy(*(way(c) for c in place)).rowsBetween(Window.unboundedPreceding, -1) for way in (F.asc, F.desc)
+    )
 
     def near(which: Column, reach: int) -> Column:
         before = F.max(F.when(which, F.col("end"))).over(earlier)
