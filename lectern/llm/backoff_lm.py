@@ -23,10 +23,16 @@ from lectern.llm.exchange import Arrays, Unit, ask, ranges, split, units, unpack
 from lectern.llm.storage import Workspace
 from lectern.llm.words import SPACED_LOWER, mix, scan_words
 
+#: Bytes of text in a unit. Larger ones share fewer runs with others, so less has to be exchanged.
+UNIT_BYTES = 12 << 20
 #: Counts up to this one are discounted.
 LOW = 5
 #: The token that ends every text, beside the hashes of words.
 _END = np.uint64(0x9D5C3B1F77A24E61)
+#: Marks of a run: of all units that have it this one tells of it, and no other has it.
+TELLS, ONLY = 1, 2
+#: Sums of probabilities travel as whole numbers of this part, which packs better than a fraction.
+SHARE = 1 << 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,35 +99,54 @@ def _tokens(unit: Unit, folds: int) -> Tokens:
     return Tokens(np.insert(words.hashes, words.first[1:], _END), first, np.repeat(~held_out(unit.ids, folds), np.diff(first)))
 
 
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, a place where each stands, and the number of each place's key.
+
+    Like ``np.unique``, which sorts more slowly as it looks for the first place.
+    """
+    order = np.argsort(keys)
+    ranked = keys[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])[: len(keys)]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ranked[new], order[new], which
+
+
 class Grams(NamedTuple):
     """Distinct runs of tokens of one length.
 
-    These are their sorted keys, the last token of each one's first occurrence,
-    the run that ends at each token, and, likewise sorted, the distinct contexts
-    (runs without their last token) and the context of each run.
+    These are their sorted keys, the last token of one occurrence of each, the
+    run that ends at each token, and each run's context: 0 if it begins a text,
+    else 1 + the number of the run that is shorter by its last token.
     """
 
     keys: np.ndarray
     at: np.ndarray
     which: np.ndarray
-    contexts: np.ndarray
     context: np.ndarray
 
 
-def _keys(tokens: Tokens, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the run of ``size`` tokens that ends at each token, and of its context; 0 before a text's first token."""
-    keys, before = tokens.hashes, np.zeros_like(tokens.hashes)
+def _keys(tokens: Tokens, size: int) -> Iterator[np.ndarray]:
+    """For each length up to ``size``: the key of the run that ends at each token, cut at its text's start."""
+    keys = tokens.hashes
+    yield keys
     for _ in range(size - 1):
         before = np.append(np.uint64(0), keys[:-1])
         before[tokens.first[:-1]] = 0
         keys = mix(before * _STEP + tokens.hashes)
-    return keys, before
+        yield keys
 
 
-def _grams(tokens: Tokens, size: int) -> Grams:
-    keys, before = _keys(tokens, size)
-    known, at, which = np.unique(keys, return_index=True, return_inverse=True)
-    return Grams(known, at, which, *np.unique(before[at], return_inverse=True))
+def _grams(tokens: Tokens, size: int) -> list[Grams]:
+    """The runs of each length up to ``size``."""
+    levels: list[Grams] = []
+    context = np.zeros(len(tokens.hashes), np.int64)
+    for keys in _keys(tokens, size):
+        known, at, which = grouped(keys)
+        levels.append(Grams(known, at, which, context[at]))
+        context = np.append(0, which[:-1] + 1)
+        context[tokens.first[:-1]] = 0
+    return levels
 
 
 def _runs(folds: int, size: int):
@@ -129,69 +154,97 @@ def _runs(folds: int, size: int):
 
     def question(unit: Unit, _: list[Arrays]) -> Arrays:
         tokens = _tokens(unit, folds)
-        keys, which = np.unique(_keys(tokens, size)[0], return_inverse=True)
+        *_, ends = _keys(tokens, size)
+        keys, _, which = grouped(ends)
         return [keys, np.bincount(which, tokens.learned, len(keys)).astype(np.uint32)]
 
     return question
 
 
 def _count(asked: list[Arrays]) -> list[Arrays]:
-    """Each run's count over all units, whether this unit is the first that has it, and the range's summary."""
+    """Each run's count over all units, whether this unit TELLS of it and is the ONLY one that has it, and the range's summary."""
     keys, counts = (np.concatenate(x) for x in zip(*asked))
-    known, at, which = np.unique(keys, return_index=True, return_inverse=True)
+    known, at, which = grouped(keys)
     total = np.bincount(which, counts, len(known)).astype(np.int64)
-    first = np.zeros(len(keys), bool)
-    first[at] = True
+    marks = np.where(np.bincount(which)[which] == 1, ONLY, 0).astype(np.uint8)
+    marks[at] |= TELLS
     # The summary is told to the first unit that asks, so that it is found once.
     sums = [summary(total), *[np.empty(0, np.int64)] * (len(asked) - 1)]
-    return [list(x) for x in zip(split(total[which], asked), split(first, asked), sums)]
+    return [list(x) for x in zip(split(total[which], asked), split(marks, asked), sums)]
+
+
+def _asked(grams: Grams, marks: np.ndarray) -> np.ndarray:
+    """Which contexts need other units: those with successors here that aren't this unit's own, by the ``marks`` of shorter runs."""
+    return (np.bincount(grams.context, minlength=len(marks) + 1) > 0) & np.append(True, marks & ONLY == 0)
+
+
+def _sums(grams: Grams, contexts: int, counts: np.ndarray, shorter: np.ndarray) -> Arrays:
+    """What is known of each context's successors: their count, their probability one level down, and how many have each low count.
+
+    The probability is in whole SHAREs. All sums are whole numbers, so the order in which they are added doesn't matter.
+    """
+    part = np.rint(np.where(counts > 0, shorter[grams.at], 0) * SHARE)
+    sums = [np.bincount(grams.context, x, contexts).astype(np.int64) for x in (counts, part)]
+    return [*sums, *(np.bincount(grams.context[counts == r], minlength=contexts).astype(np.uint32) for r in range(1, LOW + 1))]
+
+
+def _weights(sums: Arrays, level: Discounts) -> tuple[np.ndarray, np.ndarray]:
+    """For each context what kept counts are divided by, and the factor for successors never seen."""
+    total, part, *low = sums
+    freed = sum(n * (r * (1 - level.kept[r])) for r, n in enumerate(low, 1))
+    base = total + (freed == 0)
+    return base, np.where(total > 0, np.where(freed == 0, 1, freed) / base / np.maximum(1 - part / SHARE, 1e-12), 1)
 
 
-def _chances(tokens: Tokens, told: list[Arrays], levels: list[Discounts]) -> np.ndarray:
+def _chances(grams: list[Grams], told: list[Arrays], levels: list[Discounts]) -> np.ndarray:
     """Probability of each token after those before it, by runs as long as there are levels."""
-    chance = word_shares(told[0][0], levels[0])[_grams(tokens, 1).which]
+    counts, marks, _ = told[0]
+    chance = word_shares(counts, levels[0])[grams[0].which]
     for size, level in enumerate(levels[1:], 2):
-        (counts, *_), (base, rest) = told[2 * size - 3 : 2 * size - 1]
-        grams = _grams(tokens, size)
-        seen = level.keep(counts) / base[grams.context]
-        chance = np.where(counts[grams.which] > 0, seen[grams.which], rest[grams.context][grams.which] * chance)
+        (counts, new_marks, _), answers = told[2 * size - 3 : 2 * size - 1]
+        runs = grams[size - 1]
+        sums, asked = _sums(runs, len(marks) + 1, counts, chance), _asked(runs, marks)
+        for mine, answer in zip(sums, answers):
+            mine[asked] = answer
+        base, rest = _weights(sums, level)
+        seen = level.keep(counts) / base[runs.context]
+        chance = np.where(counts[runs.which] > 0, seen[runs.which], rest[runs.context][runs.which] * chance)
+        marks = new_marks
     return chance
 
 
 def _successors(folds: int, levels: list[Discounts]):
-    """What the unit knows of each context's successors: their count, what discounts free, and their probability one level down.
+    """What the unit knows of the successors of each context that others have too.
 
-    Only the first unit that has a run tells of it, so that sums over all units
-    have each run once.
+    Only one of the units that have a run tells of it, so that sums over all units
+    have each run once. Runs that begin with a context of this unit alone are its
+    own as well, so it needs no one to sum them.
     """
+    size = len(levels)
 
     def question(unit: Unit, told: list[Arrays]) -> Arrays:
-        tokens = _tokens(unit, folds)
-        grams = _grams(tokens, len(levels))
-        counts, first, _ = told[-1]
-        counts = counts * first
-        shorter = _chances(tokens, told[:-1], levels[:-1])[grams.at]
-        facts = counts, counts - levels[-1].keep(counts), np.where(counts > 0, shorter, 0)
-        total, freed, shared = (np.bincount(grams.context, x, len(grams.contexts)) for x in facts)
-        return [grams.contexts, total.astype(np.int64), freed, shared]
+        grams = _grams(_tokens(unit, folds), size)
+        (counts, mine, _), marks = told[-1], told[max(2 * size - 5, 0)][1]
+        sums = _sums(grams[-1], len(marks) + 1, counts * (mine & TELLS > 0), _chances(grams, told[:-1], levels[:-1]))
+        asked = _asked(grams[-1], marks)
+        return [np.append(np.uint64(0), grams[-2].keys)[asked], *(x[asked] for x in sums)]
 
     return question
 
 
-def _back_off(asked: list[Arrays]) -> list[Arrays]:
-    """For each context what kept counts are divided by, and the factor for successors never seen."""
+def _add_up(asked: list[Arrays]) -> list[Arrays]:
+    """The sums of each context over all units."""
     keys, *facts = (np.concatenate(x) for x in zip(*asked))
-    known, which = np.unique(keys, return_inverse=True)
-    total, freed, shared = (np.bincount(which, x, len(known)) for x in facts)
-    base = (total + (freed == 0)).astype(np.int64)
-    rest = np.where(total > 0, np.where(freed == 0, 1, freed) / base / np.maximum(1 - shared, 1e-12), 1)
-    return [list(x) for x in zip(split(base[which], asked), split(rest[which], asked))]
+    known, _, which = grouped(keys)
+    sums = (np.bincount(which, x, len(known)).astype(x.dtype)[which] for x in facts)
+    return [list(x) for x in zip(*(split(x, asked) for x in sums))]
 
 
 def _score(folds: int, levels: list[Discounts]):
     def task(unit: Unit, told: list[Arrays]) -> pa.Table:
         tokens, words = _tokens(unit, folds), levels[0]
-        counts = told[0][0][_grams(tokens, 1).which]
+        grams = _grams(tokens, len(levels))
+        counts = told[0][0][grams[0].which]
         base = np.log10((counts + 0.1) / (words.total + 0.1 * (words.types + 1)))
         owner = np.repeat(np.arange(len(unit.ids)), np.diff(tokens.first))
         by_text = lambda x: np.bincount(owner, x, len(unit.ids))
@@ -202,7 +255,7 @@ def _score(folds: int, levels: list[Discounts]):
             "n_known": by_text(counts > 0).astype(np.int64),
             "train_tokens": np.full(len(unit.ids), words.total),
             "base_score": by_text(base),
-            "score": by_text(np.log10(_chances(tokens, told, levels))),
+            "score": by_text(np.log10(_chances(grams, told, levels))),
         })
 
     return task
@@ -235,13 +288,13 @@ def score(docs: DataFrame, folds: int = 10, order: int = 3, id_col: str = "doc_i
     if order < 1:
         raise ValueError("order must be at least 1")
     work = Workspace(docs.sparkSession, "backoff-lm")
-    packed = units(docs, work, id_col, text_col)
+    packed = units(docs, work, id_col, text_col, UNIT_BYTES)
     parts = ranges(packed)
     told, levels = [], []
     for size in range(1, order + 1):
         told.append(ask(packed, [], parts, _runs(folds, size), _count, work, f"runs-{size}"))
         levels.append(discounts(_summaries(told[-1])))
         if size > 1:
-            told.append(ask(packed, told, parts, _successors(folds, levels), _back_off, work, f"contexts-{size}"))
+            told.append(ask(packed, told, parts, _successors(folds, levels), _add_up, work, f"contexts-{size}"))
     schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return visit(packed, told, _score(folds, levels), schema).withColumnRenamed("id", id_col)

@@ -49,23 +49,26 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(a, dtype=np.uint64) if kind == np.uint64 else a
 
 
-def _pack_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from pyspark import TaskContext
+def _pack_units(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
 
-    number = TaskContext.get().partitionId() << 32
-    for rows, _ in blocks(batches, "text", UNIT_BYTES):
-        rows = rows.sort_by([("id", "ascending")])
-        text = [(t or "").encode() for t in rows.column("text").to_pylist()]
-        sizes = pack(np.array([len(t) for t in text], np.int64))
-        packed = zstandard.ZstdCompressor(level=6).compress(b"".join(text))
-        yield pa.record_batch([pa.array([number]), pa.array([rows.column("id").to_pylist()], pa.list_(pa.int64())), pa.array([sizes]), pa.array([packed]), pa.array([sum(map(len, text))])], names=["unit", "ids", "sizes", "text", "bytes"])
-        number += 1
+        number = TaskContext.get().partitionId() << 32
+        for rows, _ in blocks(batches, "text", size):
+            rows = rows.sort_by([("id", "ascending")])
+            text = [(t or "").encode() for t in rows.column("text").to_pylist()]
+            sizes = pack(np.array([len(t) for t in text], np.int64))
+            packed = zstandard.ZstdCompressor(level=6).compress(b"".join(text))
+            yield pa.record_batch([pa.array([number]), pa.array([rows.column("id").to_pylist()], pa.list_(pa.int64())), pa.array([sizes]), pa.array([packed]), pa.array([sum(map(len, text))])], names=["unit", "ids", "sizes", "text", "bytes"])
+            number += 1
 
+    return run
 
-def units(docs: DataFrame, work: Workspace, id_col: str, text_col: str) -> DataFrame:
-    """The documents in units, written once; a null text counts as empty."""
+
+def units(docs: DataFrame, work: Workspace, id_col: str, text_col: str, size: int = UNIT_BYTES) -> DataFrame:
+    """The documents in units of about ``size`` bytes, written once; a null text counts as empty."""
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    return work.save(rows.mapInArrow(_pack_units, "unit long, ids array<long>, sizes binary, text binary, bytes long"), "units", "none")
+    return work.save(rows.mapInArrow(_pack_units(size), "unit long, ids array<long>, sizes binary, text binary, bytes long"), "units", "none")
 
 
 def ranges(packed: DataFrame) -> int:

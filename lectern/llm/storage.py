@@ -3,12 +3,32 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.session import work_path
 
 
+#: Lets Spark delete a query's exchange files as soon as the query ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _brief_exchanges(spark: SparkSession) -> Iterator[None]:
+    """Queries begun here leave no exchange files; the session's own setting comes back afterwards."""
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP)
+        else:
+            spark.conf.set(CLEANUP, before)
+
+
 class Workspace:
     """A fresh folder for the tables of one operator run.
 
@@ -23,7 +43,8 @@ class Workspace:
 
     def save(self, df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.option("compression", compression).parquet(path)
+        with _brief_exchanges(self.spark):
+            df.write.option("compression", compression).parquet(path)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
