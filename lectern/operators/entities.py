@@ -7,8 +7,8 @@ Substring search tests every sentence against every name. For a watchlist of
 up to ``MAX_INLINE_ENTITIES`` names the list is read once (its size checked
 first) and inlined as an array literal, and a higher-order ``filter`` tests
 all names inside the same projection: no join and no shuffle. Beyond that
-bound an equi-join on 3-character grams proposes candidate pairs, which are
-then verified with ``contains``; names shorter than 3 characters stay inline.
+bound an equi-join on each name's rarest piece of up to 3 characters proposes
+sentences, which are then verified with ``contains``.
 """
 
 from __future__ import annotations
@@ -54,21 +54,38 @@ def _pair_structs() -> Column:
     )
 
 
+def _pieces(text: Column) -> Column:
+    """Distinct pieces of ``text`` with up to ``GRAM`` characters."""
+    text = F.coalesce(text, F.lit(""))
+    places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+
+    def of_length(n: int) -> Column:
+        return F.transform(places, lambda p: F.substring(text, p, F.lit(n)))
+
+    return F.array_distinct(F.concat(*(of_length(n) for n in range(1, GRAM + 1))))
+
+
+def _rarest_pieces(names: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``(entity, __gram)``: of each name's longest pieces, the one that the fewest sentences have."""
+    longest = F.least(F.length("entity"), F.lit(GRAM))
+    own = names.select("entity", F.explode(F.filter(_pieces(F.col("entity")), lambda p: F.length(p) == longest)).alias("__gram"))
+    seen = pieces.join(own.select("__gram").distinct(), "__gram", "left_semi").groupBy("__gram").agg(F.count(F.lit(1)).alias("__n"))
+    rated = own.join(seen, "__gram", "left").groupBy("entity").agg(F.min(F.struct(F.coalesce("__n", F.lit(0)).alias("n"), "__gram")).alias("__r"))
+    # A name with a piece that no sentence has is in no sentence either.
+    return rated.filter("__r.n > 0").select("entity", F.col("__r.__gram").alias("__gram"))
+
+
 def _found_by_grams(sentences: DataFrame, keys: Sequence[str], text_col: str, entities: DataFrame) -> DataFrame:
-    """``(keys, entity)`` for every name found as a substring, via a gram equi-join.
+    """``(keys, entity)`` for every name found as a substring, via a join on pieces of text.
 
-    A name is looked up by its first ``GRAM`` characters, or by all of a shorter one.
+    A name is looked up by its rarest piece, so that common letters propose few
+    sentences. Pieces travel with the sentence's key alone; the text is joined
+    once, to what they propose.
     """
-    names = entities.select("entity", F.substring("entity", 1, GRAM).alias("__gram"))
-    places = f"sequence(1, greatest(length({text_col}), 1))"
-    lengths = ", ".join(f"transform({places}, p -> substring({text_col}, p, {n}))" for n in range(1, GRAM + 1))
-    grams = sentences.select(
-        *keys,
-        F.col(text_col).alias("__text"),
-        F.explode(F.expr(f"array_distinct(concat({lengths}))")).alias("__gram"),
-    )
-    found = grams.join(names, "__gram").filter(F.col("__text").contains(F.col("entity")))
-    return found.select(*keys, "entity").distinct()
+    pieces = sentences.select(*keys, F.explode(_pieces(F.col(text_col))).alias("__gram"))
+    proposed = pieces.join(_rarest_pieces(entities.select("entity"), pieces), "__gram").select(*keys, "entity")
+    texts = sentences.select(*keys, F.col(text_col).alias("__text"))
+    return proposed.join(texts, list(keys)).filter(F.col("__text").contains(F.col("entity"))).select(*keys, "entity")
 
 
 def _found_by_words(sentences: DataFrame, keys: Sequence[str], text_col: str, entities: DataFrame) -> DataFrame:

@@ -65,3 +65,13 @@ def test_current_versions_of_some_columns_match_those_of_all(spark):
     whole = comments.current_versions(rows)
     for c in ("score", "forum"):
         assert sorted(comments.current_versions(rows, columns=(c,)).collect()) == sorted(whole.select("comment_id", c).collect())
+
+
+def test_long_watchlists_find_what_short_ones_do(spark, sf0001):
+    from lectern.plans import books
+
+    sentences = books.sentence_table(spark, sf0001)
+    names = spark.createDataFrame([(n,) for n in ["orla", "the", "e", "ing", "a b", "bram", "never in a book", "th", "."]], "entity string")
+    short = entities.entity_mentions(sentences, names)
+    long = entities.entity_mentions(sentences, names, max_inline=2)
+    assert short.count() > 0 and sorted(long.collect()) == sorted(short.collect())
