@@ -34,18 +34,20 @@ VERSION_ORDER = ("retrieved_at", "score", "body")
 DELETED_MARKERS = ("[deleted]",)
 
 
-def current_versions(df: DataFrame, key: str = "comment_id", order: Sequence[str] = VERSION_ORDER, columns: Sequence[str] | None = None) -> DataFrame:
+def current_versions(df: DataFrame, key: str = "comment_id", order: Sequence[str] = VERSION_ORDER, columns: Sequence[str] | None = None, dealt: bool = False) -> DataFrame:
     """One row per ``key``: the version with the greatest ``order`` fields (NULL lowest).
 
     Columns keep their names and order. With ``columns``, only the key and these
     are returned, and columns that can't change them are not read. Rows are
-    dealt out by key first, which leaves one shuffle and one sort.
+    dealt out by key first, which leaves one shuffle and one sort; with ``dealt``
+    they already are.
     """
     wanted = [c for c in df.columns if c == key or columns is None or c in columns]
     fields = [*order, *(c for c in df.columns if c != key and c not in order)]
     last = max((fields.index(c) for c in wanted if c != key), default=0)
     best = F.max(F.struct(*fields[: last + 1])).alias("__v")
-    picked = df.select(key, *fields[: last + 1]).repartition(key).groupBy(key).agg(best)
+    rows = df.select(key, *fields[: last + 1])
+    picked = (rows if dealt else rows.repartition(key)).groupBy(key).agg(best)
     return picked.select(*[F.col(c if c == key else f"__v.{c}").alias(c) for c in wanted])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import integer_from_text
+from ..functions.calendar import EPOCH_MAX, EPOCH_MIN, integer_from_text, utc_month, utc_year
 from .words import top_k
 
 
@@ -44,3 +44,22 @@ def engagement(posts: DataFrame, current_comments: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("comments", "live_comments", "authors")],
     )
 
+
+
+def response_times(posts: DataFrame, answers: DataFrame) -> DataFrame:
+    """``(forum, year, month, posts, answered, median_seconds)``: how long posts wait for their first answer.
+
+    ``answers`` holds ``(post_id, author, epoch)`` of comments. One answers its
+    post if it isn't older and isn't the post author's own; missing and deleted
+    authors are nobody's own. Posts without a calendar date have a NULL month.
+    """
+    asked = posts.select("post_id", F.col("author").alias("__asker"), F.col("created_utc").alias("__asked"))
+    own = F.coalesce((F.col("author") == F.col("__asker")) & ~F.col("author").isin("[deleted]"), F.lit(False))
+    first = answers.join(asked, "post_id").filter((F.col("epoch") >= F.col("__asked")) & ~own).groupBy("post_id").agg(F.min("epoch").alias("__first"))
+    # Decimals, as any 64-bit number may stand for a post's time.
+    wait = (F.col("__first").cast("decimal(20,0)") - F.col("created_utc").cast("decimal(20,0)")).cast("double")
+    dated = F.when(F.col("created_utc").between(F.lit(EPOCH_MIN), F.lit(EPOCH_MAX)), F.col("created_utc"))
+    waits = posts.join(first, "post_id", "left").select("forum", utc_year(dated).alias("year"), utc_month(dated).alias("month"), wait.alias("wait"))
+    return waits.groupBy("forum", "year", "month").agg(
+        F.count(F.lit(1)).alias("posts"), F.count("wait").alias("answered"), F.median("wait").alias("median_seconds")
+    )

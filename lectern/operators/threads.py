@@ -76,3 +76,20 @@ def thread_depth(comments: DataFrame, key: str = "comment_id", parent: str = "pa
     return out.select(
         F.col("id").alias("comment_id"), "post_id", F.col("depth").cast("int").alias("depth"), "root_id"
     )
+
+
+def reply_tone(scored: DataFrame, group: str = "forum") -> DataFrame:
+    """``(group, parent_tone, replies, negative_replies, avg_sentiment)``: how replies sound by the tone of what they answer.
+
+    ``scored`` holds ``(comment_id, parent_id, group, sentiment)``. A sentiment
+    of 0 or more is positive. Replies are added up per parent first, so a comment
+    that draws a large part of all replies is one row when it meets its own tone.
+    """
+    replies = scored.groupBy(group, "parent_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("sentiment") < 0).alias("negative"), F.sum("sentiment").alias("total")
+    )
+    tone = F.when(F.col("sentiment") >= 0, "positive").otherwise("negative").alias("parent_tone")
+    parents = scored.select(F.col("comment_id").alias("parent_id"), tone)
+    return replies.join(parents, "parent_id").groupBy(group, "parent_tone").agg(
+        F.sum("n").alias("replies"), F.sum("negative").alias("negative_replies"), (F.sum("total") / F.sum("n")).alias("avg_sentiment")
+    )

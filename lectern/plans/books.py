@@ -7,15 +7,18 @@ returns a DataFrame. Jobs that write a table publish a new version of it under
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, entities, sentences, sentiment, word_index, words
+from ..operators import approx, entities, passages, sentences, sentiment, word_index, word_pairs, words
 from ..session import dataset_path
 from ..sources.tables import publish, read_table, spark_read_version
 
 DEFAULT_ENTITY = "orla"
 CHUNK_SIZE = 500
+DEFAULT_PHRASES = ("brave Orla", "never a kind word")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,16 @@ def book_word_index(spark: SparkSession, data_dir: str, out_root: str | None = N
     return spark_read_version(spark, publish(word_index.word_index(_lines(spark, data_dir)), root))
 
 
+def book_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(first_word, second_word, count, expected, strength)`` of neighbours that meet more often than by chance."""
+    return word_pairs.collocations(_lines(spark, data_dir), "value")
+
+
+def book_passage_search(spark: SparkSession, data_dir: str, phrases: Sequence[str] = DEFAULT_PHRASES, k: int = 10) -> DataFrame:
+    """``(phrase, rank, book_id, sentence_no, text, score)``: the ``k`` sentences that best match each phrase."""
+    return passages.search(sentence_table(spark, data_dir), phrases, ("book_id", "sentence_no"), k=k)
+
+
 def book_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """``(rank, word, count)``: the ``k`` most frequent words, ties by word."""
     counts = book_word_counts(spark, data_dir)

@@ -8,13 +8,16 @@ text; unreadable epochs give a NULL month, which forms its own group.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import period_label
-from ..operators import approx, cohorts, comments, influence, posts, reductions, sentiment, words
+from ..functions.calendar import epoch_from_text, period_label, utc_day
+from ..operators import approx, bursts, cohorts, comments, history, influence, links, posts, reductions, sentiment, threads, topics, words
 from ..session import dataset_path
-from ..sources.tables import latest_version, publish, read_table, spark_read_version
+from ..sources.buckets import buckets_for, upsert
+from ..sources.tables import publish, read_table, spark_read_version, staged, table_path
 
 SAMPLE_FRACTION = 0.05
 SAMPLE_SEED = 42
@@ -64,15 +67,23 @@ def comments_ingest(spark: SparkSession, data_dir: str, out_root: str | None = N
 def comments_current(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Upsert the deliveries into the current comment table and return the table.
 
-    The newest published version is merged with the new rows by the current-
-    version rule and published again; a replay of the same rows changes nothing.
+    The table is cut into buckets by comment. Only those that the deliveries fall
+    into are read, merged by the current-version rule and written again; a replay
+    of the same rows changes nothing.
+    """
+    root = out_root or dataset_path(spark, data_dir, "tables", "comments_by_bucket")
+    merge = partial(comments.current_versions, dealt=True)
+    return upsert(raw_comments(spark, data_dir), root, "comment_id", merge, buckets_for(spark, table_path(data_dir, "comments")))
+
+
+def comment_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Apply the deliveries to the table of every comment's versions, each with its time span, and return it.
+
+    Read it as of a moment with ``operators.history.as_of``.
     """
-    root = out_root or dataset_path(spark, data_dir, "tables", "comments_current")
-    incoming = raw_comments(spark, data_dir)
-    existing = latest_version(spark, root)
-    if existing is not None:
-        incoming = spark_read_version(spark, existing).select(*incoming.columns).unionByName(incoming)
-    return spark_read_version(spark, publish(comments.current_versions(incoming), root))
+    root = out_root or dataset_path(spark, data_dir, "tables", "comment_history")
+    buckets = buckets_for(spark, table_path(data_dir, "comments"))
+    return upsert(raw_comments(spark, data_dir), root, "comment_id", history.version_spans, buckets, history.as_fetched)
 
 
 def comments_not_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,11 +208,46 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.select(F.col("member").alias("author"), F.col("received").alias("replies_received"), "influence")
 
 
+def _dated_comments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` and ``epoch`` of live comments whose time can be read."""
+    live = comments.drop_deleted(current_comments(spark, data_dir, (*columns, "created_utc", "body")))
+    return live.select(*columns, epoch_from_text(F.col("created_utc")).alias("epoch")).filter(F.col("epoch").isNotNull())
+
+
+def forum_busy_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(forum, day, comments, expected, spread)`` of days far busier than the four weeks before."""
+    days = _dated_comments(spark, data_dir, "forum").select("forum", utc_day(F.col("epoch")).alias("day"))
+    return bursts.busy_days(days, "forum", count_col="comments")
+
+
+def post_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(forum, year, month, posts, answered, median_seconds)``: how soon posts get their first answer."""
+    return posts.response_times(raw_posts(spark, data_dir), _dated_comments(spark, data_dir, "post_id", "author"))
+
+
+def linked_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(site, posts, comments, forums)``: how widely posts and current comments link to each site."""
+    return links.site_counts({
+        "posts": (raw_posts(spark, data_dir), ["title", "selftext", "url"]),
+        "comments": (current_comments(spark, data_dir, ("forum", "body")), ["body"]),
+    })
+
+
+def reply_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(forum, parent_tone, replies, negative_replies, avg_sentiment)``: do negative comments draw negative replies?"""
+    scored = scored_comments(spark, data_dir).select("comment_id", "parent_id", "forum", "sentiment")
+    return threads.reply_tone(staged(scored, "comment-tone"))
+
+
+def comment_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``(year, month, topic, words, share)``: ``k`` topics of live comments and their part of each dated month."""
+    dated = live_comments(spark, data_dir).filter(F.col("year").isNotNull())
+    return topics.topic_shares(dated, "body", ("year", "month"), k)
+
+
 def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(comment_id, post_id, depth, root_id)`` of every current comment."""
-    from ..operators.threads import thread_depth as depth_of
-
-    return depth_of(current_comments(spark, data_dir))
+    return threads.thread_depth(current_comments(spark, data_dir))
 
 
 def approx_top_comment_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

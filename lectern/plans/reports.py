@@ -24,6 +24,11 @@ def delay_report_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.orderBy("run_id", "month_no")
 
 
+def delay_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(month_no, reports, arrival_index, departure_index, combined_index)``; 1.2 is 20% above an average month."""
+    return reports.seasonality(delay_report_lines(spark, data_dir))
+
+
 def json_events_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """One row per event of every valid JSON file; invalid files go to the quarantine by path."""
     parsed = json_events.parse_documents(read_table(spark, data_dir, "json_docs"))

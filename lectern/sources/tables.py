@@ -44,7 +44,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its form."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -93,7 +94,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """Names of the complete versions under ``root``, oldest first."""
-    fs, jroot = _fs(spark, root)
+    fs, jroot = file_system(spark, root)
     if not fs.exists(jroot):
         return []
     names = []
@@ -140,7 +141,7 @@ def spark_read_version(spark: SparkSession, path: str, fmt: str = "parquet") ->
 def marked_version(spark: SparkSession, root: str, mark: str) -> str | None:
     """Path of the newest complete version under ``root`` that holds a file named ``mark``."""
     for name in reversed(complete_versions(spark, root)):
-        fs, path = _fs(spark, f"{root.rstrip('/')}/{name}/{mark}")
+        fs, path = file_system(spark, f"{root.rstrip('/')}/{name}/{mark}")
         if fs.exists(path):
             return path.getParent().toString()
     return None
@@ -149,5 +150,5 @@ def marked_version(spark: SparkSession, root: str, mark: str) -> str | None:
 def mark_complete(spark: SparkSession, path: str, *marks: str) -> None:
     """Mark a version folder written by several writers as complete, after adding empty files named ``marks``."""
     for mark in (*marks, "_SUCCESS"):
-        fs, jpath = _fs(spark, f"{path}/{mark}")
+        fs, jpath = file_system(spark, f"{path}/{mark}")
         fs.create(jpath, False).close()
