@@ -12,20 +12,21 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _least(near: DataFrame) -> DataFrame:
-    return near.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("least"))
+def _least(near: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """The smallest node near each node, written so that the join with a hub's many links is broadcast or split."""
+    return work.save(near.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("least")), name)
 
 
-def _hang_larger(links: DataFrame) -> DataFrame:
+def _hang_larger(links: DataFrame, work: Workspace, name: str) -> DataFrame:
     """Link each node's larger neighbours to the smallest node near it."""
     near = _both_ways(links)
-    return near.where("b > a").join(_least(near), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return near.where("b > a").join(_least(near, work, name), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
-def _hang_smaller(links: DataFrame) -> DataFrame:
+def _hang_smaller(links: DataFrame, work: Workspace, name: str) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = _least(down)
+    least = _least(down, work, name)
     moved = down.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least.select("a", F.col("least").alias("b")))
 
@@ -45,5 +46,6 @@ def connect(links: DataFrame, work: Workspace) -> DataFrame:
         if state == seen:
             return now.select(F.col("a").alias("node"), F.col("b").alias("label"))
         seen, step = state, step + 1
-        now = work.save(_hang_smaller(_hang_larger(now)).distinct(), f"links-{step}")
-        work.drop(f"links-{step - 1}")
+        larger = work.save(_hang_larger(now, work, f"near-{step}"), f"larger-{step}")
+        now = work.save(_hang_smaller(larger, work, f"below-{step}").distinct(), f"links-{step}")
+        work.drop(f"links-{step - 1}", f"near-{step}", f"larger-{step}", f"below-{step}")

@@ -99,7 +99,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     by_digest = chunks.join(unclear, "keys", "left_semi").select("row").distinct().withColumn("by_digest", F.lit(True))
     recipe = F.when(F.col("by_digest"), F.concat("check_a", "check_b")).otherwise(F.col("keys"))
     listed = recipes.join(by_digest, "row", "left").select("row", "id", "text_sha256", recipe.alias("recipe"))
-    groups = listed.groupBy("recipe").agg(F.max(F.struct("id", "row")).alias("stays"), F.count("*").alias("group_size"))
+    # A written table has a known size: Spark broadcasts a small one, and else splits the rows of very large groups.
+    groups = work.save(listed.groupBy("recipe").agg(F.max(F.struct("id", "row")).alias("stays"), F.count("*").alias("group_size")), "groups")
     return listed.join(groups, "recipe").select(
         "row",
         F.col("id").alias(id_col),

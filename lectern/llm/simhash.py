@@ -209,7 +209,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
         placed = prints.join(labels, prints["print"] == labels["node"], "left").select("print", "first", F.coalesce("label", "print").alias("label"))
     else:
         placed = prints.withColumn("label", F.col("print"))
-    heads = placed.groupBy("label").agg(F.min("first").alias("head"))
+    # Written, so that the join with a very large component is broadcast or split.
+    heads = work.save(placed.groupBy("label").agg(F.min("first").alias("head")), "heads")
     component = placed.select("print", "label").join(heads, "label").select("print", "head")
     return marked.join(component, "print").select(
         "row",
