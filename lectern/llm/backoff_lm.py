@@ -189,11 +189,14 @@ def _sums(grams: Grams, contexts: int, counts: np.ndarray, shorter: np.ndarray)
 
 
 def _weights(sums: Arrays, level: Discounts) -> tuple[np.ndarray, np.ndarray]:
-    """For each context what kept counts are divided by, and the factor for successors never seen."""
+    """For each context what kept counts are divided by, and the factor for successors never seen.
+
+    Factors are in single precision. They are kept until the texts are scored, and would else take more room than all counts.
+    """
     total, part, *low = sums
     freed = sum(n * (r * (1 - level.kept[r])) for r, n in enumerate(low, 1))
     base = total + (freed == 0)
-    return base, np.where(total > 0, np.where(freed == 0, 1, freed) / base / np.maximum(1 - part / SHARE, 1e-12), 1)
+    return base, np.where(total > 0, np.where(freed == 0, 1, freed) / base / np.maximum(1 - part / SHARE, 1e-12), 1).astype(np.float32)
 
 
 def _chances(grams: list[Grams], told: list[Arrays], levels: list[Discounts]) -> np.ndarray:
@@ -203,10 +206,9 @@ def _chances(grams: list[Grams], told: list[Arrays], levels: list[Discounts]) ->
     for size, level in enumerate(levels[1:], 2):
         (counts, new_marks, _), answers = told[2 * size - 3 : 2 * size - 1]
         runs = grams[size - 1]
-        sums, asked = _sums(runs, len(marks) + 1, counts, chance), _asked(runs, marks)
-        for mine, answer in zip(sums, answers):
-            mine[asked] = answer
-        base, rest = _weights(sums, level)
+        base, rest = _weights(_sums(runs, len(marks) + 1, counts, chance), level)
+        asked = _asked(runs, marks)
+        base[asked], rest[asked] = answers
         seen = level.keep(counts) / base[runs.context]
         chance = np.where(counts[runs.which] > 0, seen[runs.which], rest[runs.context][runs.which] * chance)
         marks = new_marks
@@ -232,12 +234,16 @@ def _successors(folds: int, levels: list[Discounts]):
     return question
 
 
-def _add_up(asked: list[Arrays]) -> list[Arrays]:
-    """The sums of each context over all units."""
-    keys, *facts = (np.concatenate(x) for x in zip(*asked))
-    known, _, which = grouped(keys)
-    sums = (np.bincount(which, x, len(known)).astype(x.dtype)[which] for x in facts)
-    return [list(x) for x in zip(*(split(x, asked) for x in sums))]
+def _add_up(level: Discounts):
+    """The weights of each context, from its sums over all units."""
+
+    def judge(asked: list[Arrays]) -> list[Arrays]:
+        keys, *facts = (np.concatenate(x) for x in zip(*asked))
+        known, _, which = grouped(keys)
+        base, rest = _weights([np.bincount(which, x, len(known)).astype(np.int64) for x in facts], level)
+        return [list(x) for x in zip(split(base[which], asked), split(rest[which], asked))]
+
+    return judge
 
 
 def _score(folds: int, levels: list[Discounts]):
@@ -295,6 +301,6 @@ def score(docs: DataFrame, folds: int = 10, order: int = 3, id_col: str = "doc_i
         told.append(ask(packed, [], parts, _runs(folds, size), _count, work, f"runs-{size}"))
         levels.append(discounts(_summaries(told[-1])))
         if size > 1:
-            told.append(ask(packed, told, parts, _successors(folds, levels), _add_up, work, f"contexts-{size}"))
+            told.append(ask(packed, told, parts, _successors(folds, list(levels)), _add_up(levels[-1]), work, f"contexts-{size}"))
     schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return visit(packed, told, _score(folds, levels), schema).withColumnRenamed("id", id_col)

@@ -53,12 +53,14 @@ def _pack_units(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        # Texts are packed once and read many times; looking back over a whole unit finds its copies.
+        packer = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters.from_level(12, window_log=24, enable_ldm=True))
         number = TaskContext.get().partitionId() << 32
         for rows, _ in blocks(batches, "text", size):
             rows = rows.sort_by([("id", "ascending")])
             text = [(t or "").encode() for t in rows.column("text").to_pylist()]
             sizes = pack(np.array([len(t) for t in text], np.int64))
-            packed = zstandard.ZstdCompressor(level=6).compress(b"".join(text))
+            packed = packer.compress(b"".join(text))
             yield pa.record_batch([pa.array([number]), pa.array([rows.column("id").to_pylist()], pa.list_(pa.int64())), pa.array([sizes]), pa.array([packed]), pa.array([sum(map(len, text))])], names=["unit", "ids", "sizes", "text", "bytes"])
             number += 1
 
