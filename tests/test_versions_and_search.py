@@ -44,6 +44,16 @@ def test_upsert_rewrites_only_the_buckets_of_a_delivery(spark, scratch):
     assert rows(table.collect()) == rows(comments.current_versions(first.unionByName(one)).collect())
 
 
+def test_a_bucket_is_shared_out_when_a_delivery_outgrows_it(spark, scratch):
+    first = deliveries(spark)
+    upsert(first, scratch, "comment_id", history.version_spans, 2, history.as_fetched)
+    table = upsert(first, scratch, "comment_id", history.version_spans, 8, history.as_fetched)
+    count, folders = bucket_folders(spark, scratch)
+    assert count == len(folders) == 2
+    assert table.select(F.input_file_name()).distinct().count() == 8
+    assert rows(table.collect()) == rows(history.version_spans(first).collect())
+
+
 def test_an_empty_delivery_makes_an_empty_table(spark, scratch):
     none = deliveries(spark).limit(0)
     assert upsert(none, scratch, "comment_id", current, buckets=4).count() == 0
