@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators import bursts, comments, history, links, passages, topics
 from lectern.plans import forum
-from lectern.sources.buckets import bucket_folders, upsert
+from lectern.sources.buckets import bucket_folders, buckets_for, upsert
 from lectern.sources.schemas import COMMENTS
 
 START = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
@@ -44,6 +44,12 @@ def test_upsert_rewrites_only_the_buckets_of_a_delivery(spark, scratch):
     assert rows(table.collect()) == rows(comments.current_versions(first.unionByName(one)).collect())
 
 
+def test_large_tables_get_more_buckets(spark, scratch):
+    with open(f"{scratch}/table", "wb") as file:
+        file.truncate(400 << 20)
+    assert buckets_for(spark, scratch) >= 20
+
+
 def test_a_bucket_is_shared_out_when_a_delivery_outgrows_it(spark, scratch):
     first = deliveries(spark)
     upsert(first, scratch, "comment_id", history.version_spans, 2, history.as_fetched)
