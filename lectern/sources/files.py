@@ -131,7 +131,7 @@ def read_parts(
     )
     if "part_file" not in df.columns:
         df = df.withColumn("part_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-    if df.limit(1).count() == 0:
+    if df.isEmpty():
         raise FileNotFoundError(f"no {pattern} files with data under {directory}")
     return df
 
