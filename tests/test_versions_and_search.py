@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from compare import rows
 from pyspark.sql import functions as F
@@ -133,6 +134,35 @@ def test_topics_tell_planted_subjects_apart(spark):
         assert sum(r.share for r in got if r.month == month) == pytest.approx(1)
 
 
+def test_topics_prepare_each_text_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        seen.add(1)
+        return text
+
+    df = spark.createDataFrame([(1, f"river boat sail {w}") for w in ("rain", "wind") * 20], "month int, text string")
+    got = topics.topic_shares(df.select("month", noted("text").alias("text")), "text", ["month"], topics=2, steps=2).collect()
+    assert sum(r.share for r in got) == pytest.approx(1)
+    assert seen.value == 40
+
+
+def test_topics_of_a_text_are_those_of_plain_steps():
+    rng = np.random.default_rng(4)
+    likely, prior = rng.dirichlet(np.full(50, 0.3), 3).T, np.full(3, 1 / 3)
+    sizes = [5, 0, 12, 1, topics.BLOCK + 9]
+    first, ids = np.append(0, np.cumsum(sizes)), rng.integers(0, 50, sum(sizes))
+    got = topics.text_topics(first, ids, likely, prior)
+    for i, size in enumerate(sizes):
+        weights = np.ones(3)
+        for _ in range(3000 if size else 0):
+            belief = np.exp(topics._digamma(weights))
+            own = likely[ids[first[i] : first[i + 1]]] * belief
+            weights = prior + (own / own.sum(axis=1, keepdims=True)).sum(axis=0)
+        assert got[i] == pytest.approx(weights / weights.sum() if size else np.zeros(3), abs=0.01)
+
+
 def test_comment_topics_share_out_every_month(spark, sf0001):
     sums = forum.comment_topics(spark, sf0001, k=3).groupBy("year", "month").agg(F.sum("share").alias("s")).collect()
     assert sums and all(r.s == pytest.approx(1) for r in sums)
